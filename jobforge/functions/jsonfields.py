@@ -71,22 +71,36 @@ def is_truthy(v: Column) -> Column:
     return is_present(v) & (v["kind"] != "f") & ~((v["kind"] == "{") & (v["text"] == "{}")) & ~zero
 
 
-def pick_first(obj: Column, keys: list[str], nested: dict[str, Column] | None = None) -> Column:
-    """First key whose value is present; ``x.y`` reads key y of child object x.
+def _present_at(obj: Column, key: Column) -> Column:
+    kind = obj["k"].getItem(key)
+    text = obj["s"].getItem(key)
+    return F.coalesce(
+        kind.isNotNull() & (kind != "n") & ~((kind == '"') & (text == "")) & ~((kind == "[") & (text == "[]")),
+        F.lit(False))
+
+
+def pick_first(obj: Column, keys: list[str]) -> Column:
+    """struct<key, text, kind> of the first key whose value is present, else null.
 
-    ``nested`` maps child names to already parsed child objects.
+    ``obj`` should be a column already holding a parsed object (see
+    ``parse_object``/``with_children``) so that it is parsed only once;
+    ``x.y`` keys need ``with_children(obj, ['x'])``.
     """
-    candidates = []
-    for key in keys:
-        if "." in key:
-            parent, sub = key.split(".", 1)
-            src = nested[parent] if nested and parent in nested else child(obj, parent)
-            v = field(src, sub)
-            v = F.when(v.isNotNull(), v.withField("key", F.lit(key)))
-        else:
-            v = field(obj, key)
-        candidates.append(F.when(is_present(v), v))
-    return F.coalesce(*candidates)
+    key = F.get(F.filter(F.array(*[F.lit(k) for k in keys]), lambda x: _present_at(obj, x)), 0)
+    return F.when(key.isNotNull(), F.struct(
+        key.alias("key"), obj["s"].getItem(key).alias("text"), obj["k"].getItem(key).alias("kind")))
+
+
+def with_children(obj: Column, names: list[str]) -> Column:
+    """The parsed object with the keys of its object children added as ``name.key``."""
+    s, k = obj["s"], obj["k"]
+    empty = F.create_map().cast(STRING_MAP)
+    for n in names:
+        ch = child(obj, n)
+        prefix = F.lit(n + ".")
+        s = F.map_concat(s, F.coalesce(F.transform_keys(ch["s"], lambda kk, _v: F.concat(prefix, kk)), empty))
+        k = F.map_concat(k, F.coalesce(F.transform_keys(ch["k"], lambda kk, _v: F.concat(prefix, kk)), empty))
+    return F.when(obj.isNotNull(), F.struct(s.alias("s"), k.alias("k")))
 
 
 def raw_text(v: Column) -> Column:

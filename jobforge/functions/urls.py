@@ -12,19 +12,23 @@ _URL_PARTS = r"^([^#?]*)(?:\?([^#]*))?(#.*)?$"
 _HOST_LIKE = r"^[A-Za-z0-9.-]+\.[A-Za-z]{2,}/"
 
 
-def job_url_a(job: Column, url_keys=S.A_URL_KEYS, id_keys=S.A_ID_KEYS,
-              prefix: str = S.A_JOB_URL_PREFIX) -> Column:
-    """Board A posting URL: the first link field, else ``prefix + id + '.shtml'``.
+def job_url_from(link: Column, ident: Column, prefix: str = S.A_JOB_URL_PREFIX) -> Column:
+    """Board A posting URL from the picked link and id values (see ``pick_first``).
 
-    Link text is kept as is (untrimmed).  Empty-ish values (0, false, {})
-    fall through to the id, and the number 0 is no id.
+    The link text is kept as is (untrimmed).  Empty-ish links (0, false, {})
+    fall through to the id, and the number 0 is no id; the URL is then
+    ``prefix + id + '.shtml'``.
     """
-    link = pick_first(job, url_keys)
-    ident = pick_first(job, id_keys)
     return (F.when(is_truthy(link), raw_text(link))
             .when(is_truthy(ident), F.concat(F.lit(prefix), raw_text(ident), F.lit(".shtml"))))
 
 
+def job_url_a(job: Column, url_keys=S.A_URL_KEYS, id_keys=S.A_ID_KEYS,
+              prefix: str = S.A_JOB_URL_PREFIX) -> Column:
+    """Board A posting URL of a parsed ``card.job`` object."""
+    return job_url_from(pick_first(job, url_keys), pick_first(job, id_keys), prefix)
+
+
 def logo_url(raw: Column, default_host: str = S.B_LOGO_HOST) -> Column:
     """Absolute logo image URL; '' for empty values and data URIs."""
     stripped = F.regexp_replace(raw, "^/+", "")

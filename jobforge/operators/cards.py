@@ -9,7 +9,8 @@ from jobforge import schema as S
 from jobforge.functions.jsonfields import child, clean_text, field, parse_array, parse_object, pick_first
 from jobforge.functions.salary import parse_salary_exact, to_money
 from jobforge.functions.skills import SEPARATORS_A, split_skills
-from jobforge.functions.urls import job_url_a
+from jobforge.functions.urls import job_url_from
+from jobforge.operators.fence import fence
 
 
 def explode_cards(decoded: DataFrame) -> DataFrame:
@@ -18,20 +19,20 @@ def explode_cards(decoded: DataFrame) -> DataFrame:
     Only responses whose body parsed are used; a missing, null or non-array
     list gives no rows.
     """
-    root = parse_object(F.col("text"))
-    inner = child(child(root, "data"), "data")
-    cards = field(inner, "jobCardList")
-    items = F.when(cards["kind"] == "[", parse_array(cards["text"]))
-    return (decoded.filter("parsed")
-            .select("run_id", "page_no", "seq", "captured_at", F.posexplode(items).alias("ord", "item"))
-            .select("run_id", "page_no", "seq", "captured_at", F.col("ord").cast("int").alias("ord"),
-                    F.col("item.text").alias("card")))
+    # One projection per nesting level, so each level is parsed once.
+    keep = ["run_id", "page_no", "seq", "captured_at"]
+    x = decoded.filter("parsed").select(*keep, parse_object(F.col("text")).alias("_o"))
+    x = x.select(*keep, child(F.col("_o"), "data").alias("_o"))
+    x = x.select(*keep, child(F.col("_o"), "data").alias("_o"))
+    x = x.select(*keep, field(F.col("_o"), "jobCardList").alias("_v"))
+    items = F.when(F.col("_v.kind") == "[", parse_array(F.col("_v.text")))
+    return (x.select(*keep, F.posexplode(items).alias("ord", "item"))
+            .select(*keep, F.col("ord").cast("int").alias("ord"), F.col("item.text").alias("card")))
 
 
 def with_card_objects(cards: DataFrame) -> DataFrame:
     """Adds parsed ``j`` (card.job) and ``c`` (card.comp) objects."""
-    card = parse_object(F.col("card"))
-    return (cards.withColumn("_card", card)
+    return (cards.withColumn("_card", parse_object(F.col("card")))
             .withColumn("j", child(F.col("_card"), "job"))
             .withColumn("c", child(F.col("_card"), "comp"))
             .drop("_card"))
@@ -40,22 +41,28 @@ def with_card_objects(cards: DataFrame) -> DataFrame:
 def project_postings_a(cards: DataFrame) -> DataFrame:
     """The 18-field posting record of every card that yields a posting URL.
 
-    Besides the store columns it keeps ``salary_exact`` (unbounded parse) so
-    that limit checks can see values the decimal(10,2) columns cannot hold.
+    Besides the store columns it keeps ``captured_at`` and ``salary_exact``
+    (unbounded parse) so that limit checks can see values the decimal(10,2)
+    columns cannot hold.  Each stage is its own projection: objects are parsed
+    once, keys are probed once, values are cleaned once.
     """
     df = with_card_objects(cards)
     j, c = F.col("j"), F.col("c")
-    cols = {}
-    for name, keys in S.A_JOB_KEYS.items():
-        cols[name] = clean_text(pick_first(j, keys))
-    for name, keys in S.A_COMP_KEYS.items():
-        cols[name] = clean_text(pick_first(c, keys))
+    keep = ["run_id", "page_no", "seq", "ord", "captured_at"]
+    picks = {name: pick_first(j, keys) for name, keys in S.A_JOB_KEYS.items()}
+    picks.update({name: pick_first(c, keys) for name, keys in S.A_COMP_KEYS.items()})
+    picks["_link"] = pick_first(j, S.A_URL_KEYS)
+    picks["_ident"] = pick_first(j, S.A_ID_KEYS)
+    picks["_skills"] = pick_first(j, S.A_SKILL_KEYS)
+    df = df.select(*keep, *[v.alias(k) for k, v in picks.items()])
+    text_fields = list(S.A_JOB_KEYS) + list(S.A_COMP_KEYS)
     df = df.select(
-        "run_id", "page_no", "seq", "ord", "captured_at",
-        job_url_a(j).alias("job_url"),
-        split_skills(pick_first(j, S.A_SKILL_KEYS), SEPARATORS_A).alias("skills"),
-        *[v.alias(k) for k, v in cols.items()],
-    ).filter(F.col("job_url").isNotNull() & (F.col("job_url") != ""))
+        *keep,
+        job_url_from(F.col("_link"), F.col("_ident")).alias("job_url"),
+        split_skills(F.col("_skills"), SEPARATORS_A).alias("skills"),
+        *[clean_text(F.col(k)).alias(k) for k in text_fields],
+    )
+    df = fence(df).filter(F.col("job_url").isNotNull() & (F.col("job_url") != ""))
     df = df.withColumn("salary_exact", parse_salary_exact(F.col("salary")))
     return df.select(
         "run_id", "page_no", "seq", "ord",

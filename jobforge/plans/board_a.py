@@ -69,8 +69,8 @@ def clean_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pick_first_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which location key each card uses, and its raw value."""
     cards = with_card_objects(cards_of(Tables(spark, tables_dir)))
-    v = pick_first(F.col("j"), S.A_JOB_KEYS["location"])
-    return cards.select("seq", "ord", v["key"].alias("picked_key"), raw_text(v).alias("location_raw"))
+    v = cards.select("seq", "ord", pick_first(F.col("j"), S.A_JOB_KEYS["location"]).alias("v"))
+    return v.select("seq", "ord", F.col("v.key").alias("picked_key"), raw_text(F.col("v")).alias("location_raw"))
 
 
 def job_url_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def job_url_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skills_split_a(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised skill list of each card."""
     cards = with_card_objects(cards_of(Tables(spark, tables_dir)))
-    return cards.select("seq", "ord", split_skills(pick_first(F.col("j"), S.A_SKILL_KEYS), SEPARATORS_A).alias("skills"))
+    v = cards.select("seq", "ord", pick_first(F.col("j"), S.A_SKILL_KEYS).alias("v"))
+    return v.select("seq", "ord", split_skills(F.col("v"), SEPARATORS_A).alias("skills"))
 
 
 def salary_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
