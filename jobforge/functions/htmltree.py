@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -180,8 +181,11 @@ def _card(node: Node) -> Node | None:
     return p
 
 
-def page_anchors(html: str | None, selectors=ANCHOR_SELECTORS) -> list[dict]:
-    """Anchors matched by each selector in document order, with facts about their card."""
+def page_anchors(html: str | None, base_url: str | None = None, selectors=ANCHOR_SELECTORS) -> list[dict]:
+    """Anchors matched by each selector in document order, with facts about their card.
+
+    Image sources are resolved against ``base_url`` as a browser does.
+    """
     root = parse(html)
     anchors = [n for n in root.iter() if n.tag == "a"]
     out = []
@@ -197,7 +201,8 @@ def page_anchors(html: str | None, selectors=ANCHOR_SELECTORS) -> list[dict]:
                           + [n for n in inner if n.tag == "a" and "company" in (n.get("href") or "")]
                           + [n for n in inner if n.tag == "span"])
                 cands = [n.text().strip() for n in groups]
-                imgs = [n.get("src") for n in inner if n.tag == "img" and n.get("src") is not None]
+                imgs = [urljoin(base_url, n.get("src")) if base_url else n.get("src")
+                        for n in inner if n.tag == "img" and n.get("src") is not None]
                 card_text = card.text(br=" ", sep=" ")
             else:
                 cands, imgs, card_text = [], [], None
@@ -217,7 +222,7 @@ def anchors_of_pages(pages, key_cols: list[str]):
             rows = []
             for rec in pdf.itertuples(index=False):
                 d = rec._asdict()
-                for a in page_anchors(d["html"]):
+                for a in page_anchors(d["html"], d.get("url")):
                     rows.append([d[k] for k in key_cols] + [a[f.name] for f in ANCHOR_TYPE.fields])
             yield pd.DataFrame(rows, columns=names)
 
