@@ -67,11 +67,24 @@ class JobStore:
             return self.seed.select(*S.JOBS_COLUMNS)
         return self.spark.read.schema(S.JOBS).parquet(self._version_path(version))
 
-    def publish(self, snapshot: DataFrame) -> DataFrame:
-        """Write ``snapshot`` as the next version, then point CURRENT at it."""
-        version = self.current_version() + 1
+    def read_version(self, version: int) -> DataFrame:
+        """A given version; version 0 is the seed (or an empty store)."""
+        if version == 0:
+            if self.seed is None:
+                return self.spark.createDataFrame([], S.JOBS)
+            return self.seed.select(*S.JOBS_COLUMNS)
+        return self.spark.read.schema(S.JOBS).parquet(self._version_path(version))
+
+    def publish(self, snapshot: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``snapshot`` as the next version (or as ``version``), then point CURRENT at it.
+
+        An explicit version may be rewritten: a replayed micro-batch recomputes
+        it from the previous version, which is never the one being written.
+        """
+        mode = "overwrite" if version is not None else "errorifexists"
+        version = version if version is not None else self.current_version() + 1
         path = self._version_path(version)
-        snapshot.select(*S.JOBS_COLUMNS).write.mode("errorifexists").parquet(path)
+        snapshot.select(*S.JOBS_COLUMNS).write.mode(mode).parquet(path)
         tmp = self._path(f"{self.root}/.CURRENT-{uuid.uuid4().hex}")
         out = self._fs.create(tmp, False)
         try:

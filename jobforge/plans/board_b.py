@@ -123,13 +123,13 @@ def finished_postings(t: Tables, run_ts: dt.datetime | None = None) -> DataFrame
     return finish(done, run_ts or run_timestamp())
 
 
-def cascade_records(t: Tables) -> DataFrame:
+def cascade_records(t: Tables, pages: DataFrame | None = None) -> DataFrame:
     """Records of every open page from its first extractor with at least one record.
 
     Responses are only decoded for pages without state records, and anchors
-    only parsed for pages with neither.
+    only parsed for pages with neither.  ``pages`` defaults to all result pages.
     """
-    pages = _open_pages(t)
+    pages = (pages if pages is not None else _pages(t)).filter(~B.is_blocked(F.col("html")))
     state = B.state_records(pages).checkpoint(eager=True)
     with_state = state.select(*PAGE).distinct()
     rest = pages.join(with_state, PAGE, "left_anti")
@@ -141,14 +141,20 @@ def cascade_records(t: Tables) -> DataFrame:
             .unionByName(anchors.withColumn("_prio", F.lit(2))))
 
 
+def finished_cascade(t: Tables, pages: DataFrame | None, lib: DataFrame, run_ts: dt.datetime,
+                     keyword: str = KEYWORD) -> DataFrame:
+    """Cascade records of ``pages``, kept run-wide, with skills filled and finished."""
+    kept = run_first(cascade_records(t, pages))
+    return finish(fill_skills(enrich(kept, t.detail_pages), lib, keyword), run_ts)
+
+
 def ingest(spark: SparkSession, tables_dir: str, store_root: str | None = None,
            keyword: str = KEYWORD) -> tuple[DataFrame, DataFrame]:
     """Batch ingest of board B: (new jobs snapshot, page counts)."""
     t = Tables(spark, tables_dir)
     run_ts = run_timestamp()
     lib = K.library_row(K.load_library(t.skill_files))
-    kept = run_first(cascade_records(t))
-    done = finish(fill_skills(enrich(kept, t.detail_pages), lib, keyword), run_ts).checkpoint(eager=True)
+    done = finished_cascade(t, None, lib, run_ts, keyword).checkpoint(eager=True)
     store = JobStore(spark, store_root or work_dir(spark, "jobs-store"), seed=t.jobs)
     snapshot = upsert(store, done, B_BATCH_ORDER, run_ts)
     counts = done.groupBy(*PAGE).agg(F.count(F.lit(1)).alias("records"))
