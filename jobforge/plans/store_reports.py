@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobforge.config import STORE_TIME_ZONE
 from jobforge.functions.skills import parse_skills_text
-from jobforge.functions.text import utrim
+from jobforge.functions.text import sql_trim, utrim
 from jobforge.operators.store import url_key
 from jobforge.sources.tables import Tables
 
@@ -52,11 +52,10 @@ def skill_sets(jobs: DataFrame) -> DataFrame:
 def skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings per skill and their share of the postings listing any skill."""
     sets = skill_sets(Tables(spark, tables_dir).jobs)
-    total = sets.agg(F.count(F.lit(1)).alias("_total"))
+    # The total is a one-row aggregate evaluated once as a scalar subquery.
+    total = sets.agg(F.count(F.lit(1))).scalar()
     counts = sets.select(F.explode("skills").alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("postings"))
-    # The total is a one-row aggregate, so broadcasting it is bounded.
-    return (counts.crossJoin(F.broadcast(total))
-            .select("skill", "postings", (F.col("postings") / F.col("_total")).alias("share")))
+    return counts.select("skill", "postings", (F.col("postings") / total).alias("share"))
 
 
 def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,3 +164,101 @@ def company_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
         ok = v.isNotNull() & (v != "")
         aggs.append(F.max_by(F.when(ok, v), F.when(ok, order)).alias(c))
     return j.groupBy("company").agg(*aggs).select("company", "industry", "company_nature", "company_size", "postings")
+
+
+# Reference SQL (DuckDB dialect) over the ``jobs`` table, stating what each report returns.
+_LOC = f"coalesce({sql_trim('location')}, '')"
+
+SALARY_BY_CITY_SQL = f"""
+SELECT {_LOC} AS location, count(*) AS postings, avg(CAST(salary_avg AS DOUBLE)) AS avg_salary,
+       min(salary_min) AS min_salary, max(salary_max) AS max_salary
+FROM jobs WHERE salary_avg > 0 GROUP BY 1
+"""
+
+_SKILL_SETS_SQL = f"""
+WITH arrays AS (
+  SELECT id, skills FROM jobs WHERE json_valid(skills) AND json_type(skills) = 'ARRAY'),
+items AS (SELECT id, unnest(json_extract(skills, '$[*]')) AS e FROM arrays),
+sets AS (
+  SELECT DISTINCT id, {sql_trim("e ->> '$'")} AS skill FROM items WHERE json_type(e) = 'VARCHAR')
+SELECT id, skill FROM sets WHERE skill <> ''
+"""
+
+SKILL_DEMAND_SQL = f"""
+WITH s AS ({_SKILL_SETS_SQL})
+SELECT skill, count(*) AS postings, count(*) / (SELECT count(DISTINCT id) FROM s) AS share
+FROM s GROUP BY skill
+"""
+
+SKILL_PAIRS_SQL = f"""
+WITH s AS ({_SKILL_SETS_SQL})
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS postings
+FROM s a JOIN s b ON a.id = b.id AND a.skill < b.skill
+GROUP BY 1, 2
+"""
+
+COMPANY_POSTINGS_SQL = f"""
+SELECT coalesce({sql_trim('company')}, '') AS company, count(*) AS postings,
+       count(*) FILTER (WHERE salary_avg > 0) AS salaried,
+       avg(CAST(salary_avg AS DOUBLE)) FILTER (WHERE salary_avg > 0) AS avg_salary,
+       count(DISTINCT {_LOC}) FILTER (WHERE {_LOC} <> '') AS locations
+FROM jobs GROUP BY 1
+"""
+
+DAILY_NEW_POSTINGS_SQL = f"""
+WITH days AS (
+  SELECT CAST(timezone('{STORE_TIME_ZONE}', created_at) AS DATE) AS day, 1 AS c, 0 AS r
+  FROM jobs WHERE created_at IS NOT NULL
+  UNION ALL
+  SELECT CAST(timezone('{STORE_TIME_ZONE}', updated_at) AS DATE), 0, 1
+  FROM jobs WHERE updated_at > created_at)
+SELECT day, CAST(sum(c) AS BIGINT) AS created, CAST(sum(r) AS BIGINT) AS refreshed FROM days GROUP BY day
+"""
+
+SALARY_CUBE_SQL = f"""
+SELECT coalesce({sql_trim('education')}, '') AS education,
+       coalesce({sql_trim('experience')}, '') AS experience,
+       CAST(grouping(coalesce({sql_trim('education')}, ''))
+            + grouping(coalesce({sql_trim('experience')}, '')) AS INTEGER) AS level,
+       count(*) AS postings, avg(CAST(salary_avg AS DOUBLE)) AS avg_salary
+FROM jobs WHERE salary_avg > 0
+GROUP BY ROLLUP (coalesce({sql_trim('education')}, ''), coalesce({sql_trim('experience')}, ''))
+"""
+
+NEAR_DUPLICATE_POSTINGS_SQL = f"""
+WITH k AS (
+  SELECT lower({sql_trim('title')}) AS title_key, coalesce({sql_trim('company')}, '') AS company,
+         {_LOC} AS location, lower(rtrim(job_url, ' ')) AS uk, id
+  FROM jobs)
+SELECT title_key, company, location, count(*) AS n, list_sort(list(id)) AS ids
+FROM k WHERE title_key <> ''
+GROUP BY 1, 2, 3 HAVING count(DISTINCT uk) >= 2
+"""
+
+SALARY_OUTLIERS_SQL = f"""
+WITH r AS (
+  SELECT id, list_filter([
+    CASE WHEN salary_min > salary_max THEN 'min_gt_max' END,
+    CASE WHEN salary_avg < least(salary_min, salary_max) OR salary_avg > greatest(salary_min, salary_max)
+         THEN 'avg_outside' END,
+    CASE WHEN salary_max > {UNSCALED_LIMIT} THEN 'unscaled' END,
+    CASE WHEN salary_min = 0 AND salary_max = 0 AND salary_avg = 0
+          AND coalesce({sql_trim('salary')}, '') <> '' AND NOT contains(salary, '面议')
+         THEN 'text_without_numbers' END], lambda x: x IS NOT NULL) AS reasons
+  FROM jobs)
+SELECT id, reasons FROM r WHERE len(reasons) > 0
+"""
+
+_LATEST_ORDER = "(coalesce(updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), id)"
+
+
+def _latest_sql(c: str) -> str:
+    v = sql_trim(c)
+    return f"arg_max({v}, {_LATEST_ORDER}) FILTER (WHERE {v} IS NOT NULL AND {v} <> '') AS {c}"
+
+
+COMPANY_DIM_SQL = f"""
+SELECT {sql_trim('company')} AS company, {_latest_sql('industry')}, {_latest_sql('company_nature')},
+       {_latest_sql('company_size')}, count(*) AS postings
+FROM jobs WHERE coalesce({sql_trim('company')}, '') <> '' GROUP BY 1
+"""
