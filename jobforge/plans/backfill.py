@@ -149,3 +149,19 @@ def backfill_skills_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch backfill job: the new jobs snapshot after filling one batch of empty skills."""
     snapshot, _ = run(spark, tables_dir)
     return snapshot
+
+
+# Reference SQL (DuckDB dialect) over ``jobs``: eligibility, emptiness and the two batch selections.
+_ELIGIBLE_SQL = (f"job_url IS NOT NULL AND trim(job_url, ' ') <> '' "
+                 f"AND starts_with(lower(job_url), '{S.A_BACKFILL_PREFIX.lower()}')")
+_EMPTY_SQL = "(skills IS NULL OR trim(skills, ' ') IN ('', '[]') OR lower(trim(skills, ' ')) = 'null')"
+
+BACKFILL_BASE_SQL = f"SELECT id, job_url FROM jobs WHERE {_ELIGIBLE_SQL}"
+
+EMPTY_SKILLS_SQL = f"SELECT id, {_EMPTY_SQL} AS empty FROM jobs"
+
+BACKFILL_CANDIDATES_SQL = f"""
+SELECT id, job_url, skills FROM jobs WHERE {_ELIGIBLE_SQL} AND {_EMPTY_SQL} ORDER BY id LIMIT {BATCH_LIMIT}
+"""
+
+FIRST_N_BY_ID_SQL = f"SELECT id, job_url, skills FROM jobs WHERE {_ELIGIBLE_SQL} ORDER BY id LIMIT {BATCH_LIMIT}"

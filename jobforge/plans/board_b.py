@@ -339,3 +339,12 @@ def ingest_source_b(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board B batch ingest: the new jobs snapshot."""
     snapshot, _ = ingest(spark, tables_dir)
     return snapshot
+
+
+# Reference SQL (DuckDB dialect) over ``search_pages``: verification-page classification.
+BLOCKED_PAGES_SQL = f"""
+SELECT DISTINCT run_id, page_no,
+  NOT (contains(lower(html), '__initial_state__') AND contains(lower(html), 'positionurl'))
+  AND ({' OR '.join(f"contains(lower(html), '{m}')" for m in B.BLOCK_MARKERS)}) AS blocked
+FROM search_pages
+"""

@@ -67,3 +67,20 @@ def line_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = fence(p.select("job_url", utrim(D.html_description(F.col("html"))).alias("d")))
     return (d.filter(F.size(lexicon_terms(F.col("d"))) == 0)
             .select("job_url", short_lines(F.col("d")).alias("skills")))
+
+
+# Reference SQL (DuckDB dialect) over ``detail_pages``: the latest capture per URL and off-line notices.
+_LATEST_SQL = """
+SELECT job_url,
+       arg_max(html, (captured_at, html IS NOT NULL, html)) AS html,
+       max(captured_at) AS captured_at, count(*) AS captures
+FROM detail_pages GROUP BY job_url
+"""
+
+DETAIL_LATEST_SQL = _LATEST_SQL
+
+OFFLINE_POSTINGS_SQL = f"""
+WITH p AS ({_LATEST_SQL})
+SELECT job_url, coalesce({' OR '.join(f"contains(html, '{m}')" for m in D.OFFLINE_MARKERS)}, false) AS offline
+FROM p
+"""
