@@ -22,22 +22,36 @@ from jobforge.functions.text import utrim
 STRING_MAP = "map<string,string>"
 
 
-def _kinds(variant_values: Column) -> Column:
-    return F.transform(variant_values, lambda v: F.substring(F.to_json(v), 1, 1))
+# Lambdas below only touch their own arguments: a lambda that refers to an
+# expression outside it re-evaluates that expression for every element.
+
+def _kind(v: Column) -> Column:
+    return F.substring(F.to_json(v), 1, 1)
 
 
 def parse_object(js: Column) -> Column:
     """struct<s: map, k: map> of a JSON object text; null when it is not an object."""
-    vm = F.from_json(js, "map<string,variant>")
-    kinds = F.map_from_arrays(F.map_keys(vm), _kinds(F.map_values(vm)))
+    kinds = F.transform_values(F.from_json(js, "map<string,variant>"), lambda _k, v: _kind(v))
     return F.struct(F.from_json(js, STRING_MAP).alias("s"), kinds.alias("k"))
 
 
+ITEM_TYPE = "array<struct<text:string,kind:string>>"
+
+
 def parse_array(js: Column) -> Column:
     """array<struct<text, kind>> of a JSON array text; null when it is not an array."""
     texts = F.from_json(js, "array<string>")
-    kinds = _kinds(F.from_json(js, "array<variant>"))
-    return F.transform(texts, lambda t, i: F.struct(t.alias("text"), F.get(kinds, i).alias("kind")))
+    kinds = F.transform(F.from_json(js, "array<variant>"), _kind)
+    return F.arrays_zip(texts, kinds).cast(ITEM_TYPE)
+
+
+def object_items(obj: Column) -> Column:
+    """array<struct<text, kind>> of a parsed object's values, in key order.
+
+    Both maps of ``parse_object`` come from the same text under the same
+    duplicate-key policy, so their values line up.
+    """
+    return F.arrays_zip(F.map_values(obj["s"]), F.map_values(obj["k"])).cast(ITEM_TYPE)
 
 
 def field(obj: Column, key: str) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobforge.functions.jsonfields import parse_array, parse_object
+from jobforge.functions.jsonfields import object_items, parse_array, parse_object
 from jobforge.functions.text import json_string_literal
 
 # A safety bound on nesting depth; documents deeper than this are cut and counted.
@@ -34,10 +34,7 @@ def object_text(obj: Column) -> Column:
 
 def _children(text: Column, kind: Column) -> Column:
     """array<struct<text, kind>> of an object's values or an array's elements."""
-    obj = parse_object(text)
-    from_obj = F.transform(F.map_keys(obj["s"]), lambda k: F.struct(
-        obj["s"].getItem(k).alias("text"), obj["k"].getItem(k).alias("kind")))
-    return F.when(kind == "{", from_obj).when(kind == "[", parse_array(text))
+    return F.when(kind == "{", object_items(parse_object(text))).when(kind == "[", parse_array(text))
 
 
 def walk_objects(docs: DataFrame, keys: list[str], text_col: str = "doc") -> DataFrame:

@@ -68,6 +68,16 @@ def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("postings")))
 
 
+def salary_by_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed skill: postings with a known salary, their mean, lowest and highest monthly salary."""
+    j = _salaried(Tables(spark, tables_dir).jobs)
+    skills = F.array_distinct(F.coalesce(parse_skills_text(F.col("skills")), F.array()))
+    return (j.select(F.explode(skills).alias("skill"), F.col("salary_avg").cast("double").alias("v"))
+            .groupBy("skill")
+            .agg(F.count(F.lit(1)).alias("postings"), F.avg("v").alias("avg_salary"),
+                 F.min("v").alias("min_salary"), F.max("v").alias("max_salary")))
+
+
 def company_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings, salaried postings, mean known salary and distinct locations per company."""
     j = Tables(spark, tables_dir).jobs
@@ -262,3 +272,10 @@ SELECT {sql_trim('company')} AS company, {_latest_sql('industry')}, {_latest_sql
        {_latest_sql('company_size')}, count(*) AS postings
 FROM jobs WHERE coalesce({sql_trim('company')}, '') <> '' GROUP BY 1
 """
+
+SALARY_BY_SKILL_SQL = f"""
+WITH s AS ({_SKILL_SETS_SQL})
+SELECT skill, count(*) AS postings, avg(CAST(j.salary_avg AS DOUBLE)) AS avg_salary,
+       min(CAST(j.salary_avg AS DOUBLE)) AS min_salary, max(CAST(j.salary_avg AS DOUBLE)) AS max_salary
+FROM s JOIN jobs j ON j.id = s.id WHERE j.salary_avg > 0 GROUP BY skill
+"""

@@ -18,6 +18,7 @@ CASES = {
     "near_duplicate_postings": (R.near_duplicate_postings, R.NEAR_DUPLICATE_POSTINGS_SQL),
     "salary_outliers": (R.salary_outliers, R.SALARY_OUTLIERS_SQL),
     "company_dim": (R.company_dim, R.COMPANY_DIM_SQL),
+    "salary_by_skill": (R.salary_by_skill, R.SALARY_BY_SKILL_SQL),
 }
 
 
