@@ -26,7 +26,9 @@ def explode_cards(decoded: DataFrame) -> DataFrame:
     x = x.select(*keep, child(F.col("_o"), "data").alias("_o"))
     x = x.select(*keep, field(F.col("_o"), "jobCardList").alias("_v"))
     items = F.when(F.col("_v.kind") == "[", parse_array(F.col("_v.text")))
-    return (x.select(*keep, F.posexplode(items).alias("ord", "item"))
+    # The fence keeps the optimizer from re-deriving the list inside the generator.
+    x = fence(x.select(*keep, items.alias("_items")))
+    return (x.select(*keep, F.posexplode("_items").alias("ord", "item"))
             .select(*keep, F.col("ord").cast("int").alias("ord"), F.col("item.text").alias("card")))
 
 

@@ -165,17 +165,30 @@ def jobs_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_deduped_postings(t: Tables) -> DataFrame:
-    """Board A postings reduced to the first occurrence of each exact URL per run."""
+    """Board A postings reduced to the first occurrence of each exact URL per run.
+
+    One aggregate carries the whole row, so the extraction runs once and is
+    combined map-side before the shuffle.
+    """
     p = postings_of(t)
-    keep = run_kept(p.select("run_id", "job_url", *A_RUN_ORDER)).select("run_id", "job_url", "page_no", "seq", "ord")
-    return p.join(keep, ["run_id", "job_url", "page_no", "seq", "ord"], "left_semi")
+    return first_per_key(p, ["run_id", "job_url"], A_RUN_ORDER).select(*p.columns)
+
+
+def run_kept_keys(t: Tables) -> DataFrame:
+    """(run_id, job_url, page_no, seq, ord, n) of the postings kept by the run dedupe, without their payload."""
+    return run_kept(postings_of(t).select("run_id", "job_url", *A_RUN_ORDER))
 
 
 def ingest(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Batch ingest of board A captures: (new jobs snapshot, page counts)."""
+    """Batch ingest of board A captures: (new jobs snapshot, page counts).
+
+    The deduplicated postings are checkpointed to shared storage: id
+    allocation, the merge and the page counts all read them, and a lost
+    executor then recomputes from the checkpoint, not from the raw captures.
+    """
     t = Tables(spark, tables_dir)
     store = JobStore(spark, store_root or work_dir(spark, "jobs-store"), seed=t.jobs)
-    kept = run_deduped_postings(t)
+    kept = run_deduped_postings(t).checkpoint(eager=True)
     snapshot = upsert(store, kept, A_BATCH_ORDER)
     from jobforge.plans.quality import page_counts_a
     return snapshot, page_counts_a(t, kept)
