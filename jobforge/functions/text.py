@@ -51,7 +51,7 @@ def contains_any(col: Column, needles: list[str]) -> Column:
 
 
 # The same white space class for SQL engines whose regular expressions know
-# only ASCII ``\s`` (used by the reference SQL kept beside the queries).
+# only ASCII ``\s`` (used by the equivalent SQL kept beside the queries).
 SQL_WS_CLASS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 

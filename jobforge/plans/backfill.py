@@ -151,7 +151,7 @@ def backfill_skills_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot
 
 
-# Reference SQL (DuckDB dialect) over ``jobs``: eligibility, emptiness and the two batch selections.
+# Equivalent SQL (DuckDB dialect) over ``jobs``: eligibility, emptiness and the two batch selections.
 _ELIGIBLE_SQL = (f"job_url IS NOT NULL AND trim(job_url, ' ') <> '' "
                  f"AND starts_with(lower(job_url), '{S.A_BACKFILL_PREFIX.lower()}')")
 _EMPTY_SQL = "(skills IS NULL OR trim(skills, ' ') IN ('', '[]') OR lower(trim(skills, ' ')) = 'null')"

@@ -251,7 +251,7 @@ def posting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("url_key", F.array_sort(F.filter(F.array(*changes), lambda x: x.isNotNull())).alias("changed"))
 
 
-# Reference SQL (DuckDB dialect) over ``captures``: the board A search-API responses.
+# Equivalent SQL (DuckDB dialect) over ``captures``: the board A search-API responses.
 API_RESPONSES_SQL = f"""
 SELECT DISTINCT run_id, page_no, seq, url FROM captures
 WHERE method = '{S.RESPONSE_METHOD}' AND contains(url, '{S.A_SEARCH_API}')

@@ -341,7 +341,7 @@ def ingest_source_b(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot
 
 
-# Reference SQL (DuckDB dialect) over ``search_pages``: verification-page classification.
+# Equivalent SQL (DuckDB dialect) over ``search_pages``: verification-page classification.
 BLOCKED_PAGES_SQL = f"""
 SELECT DISTINCT run_id, page_no,
   NOT (contains(lower(html), '__initial_state__') AND contains(lower(html), 'positionurl'))

@@ -69,7 +69,7 @@ def line_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("job_url", short_lines(F.col("d")).alias("skills")))
 
 
-# Reference SQL (DuckDB dialect) over ``detail_pages``: the latest capture per URL and off-line notices.
+# Equivalent SQL (DuckDB dialect) over ``detail_pages``: the latest capture per URL and off-line notices.
 _LATEST_SQL = """
 SELECT job_url,
        arg_max(html, (captured_at, html IS NOT NULL, html)) AS html,

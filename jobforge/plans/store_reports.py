@@ -176,7 +176,7 @@ def company_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.groupBy("company").agg(*aggs).select("company", "industry", "company_nature", "company_size", "postings")
 
 
-# Reference SQL (DuckDB dialect) over the ``jobs`` table, stating what each report returns.
+# Equivalent SQL (DuckDB dialect) over the ``jobs`` table, stating what each report returns.
 _LOC = f"coalesce({sql_trim('location')}, '')"
 
 SALARY_BY_CITY_SQL = f"""

@@ -1,4 +1,4 @@
-"""Selections over the store, detail pages and event log equal their reference SQL."""
+"""Selections over the store, detail pages and event log equal their equivalent SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Store reports equal their reference SQL on regular and odd tables."""
+"""Store reports equal their equivalent SQL on regular and odd tables."""
 
 from __future__ import annotations
 
