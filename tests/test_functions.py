@@ -101,7 +101,7 @@ def test_clean_lines(spark):
 
 
 def _python_walk(doc):
-    """Reference walk: a stack of values; objects are emitted, their values and array elements pushed."""
+    """Plain Python walk: a stack of values; objects are emitted, their values and array elements pushed."""
     out, stack = [], [doc]
     while stack:
         v = stack.pop()
