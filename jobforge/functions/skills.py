@@ -51,9 +51,10 @@ def split_skills(v: Column, separators: str) -> Column:
 
 def lexicon_skills(description: Column, lexicon: list[str] = LEXICON, limit: int = LEXICON_LIMIT) -> Column:
     """Lexicon terms occurring in the text ignoring case, lexicon order, at most ``limit``."""
+    # One expression per term (no lambda), so the lower-cased text is computed once per row.
     low = F.lower(F.coalesce(description, F.lit("")))
-    terms = F.array(*[F.lit(t) for t in lexicon])
-    found = F.filter(terms, lambda t: F.instr(low, F.lower(t)) > 0)
+    hits = F.array(*[F.when(F.instr(low, F.lit(t.lower())) > 0, F.lit(t)) for t in lexicon])
+    found = F.filter(hits, lambda t: t.isNotNull())
     return F.slice(F.array_distinct(found), 1, limit)
 
 

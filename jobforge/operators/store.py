@@ -1,8 +1,8 @@
 """The curated ``jobs`` store: versioned Parquet snapshots and keyed upserts.
 
-A store is a folder of snapshot versions ``v=000001``, ``v=000002``, ... and a
-``CURRENT`` pointer.  Writers always write a new version next to the one they
-read, then move the pointer; the previous version stays for recovery.  A
+A store is a folder of snapshot versions with a commit log: writers always
+write a new folder next to the version they read and then commit it; earlier
+versions stay for recovery.  A
 store without versions starts from a seed table (for example an exported
 ``jobs.parquet``).
 """
@@ -10,7 +10,6 @@ store without versions starts from a seed table (for example an exported
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from jobforge import schema as S
 from jobforge.functions.skills import skills_json
 from jobforge.operators.ids import assign_ids
+from jobforge.operators.versions import VersionLog
 
 POSTING_UPDATE_COLUMNS = [c for c in S.POSTING_COLUMNS if c != "job_url"]
 
@@ -33,39 +33,19 @@ def run_timestamp() -> dt.datetime:
 
 
 class JobStore:
-    """Versioned snapshots of the jobs table under ``root``."""
+    """Versioned snapshots of the jobs table under ``root`` (see ``VersionLog``)."""
 
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._path(self.root).getFileSystem(conf)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
+        self.log = VersionLog(spark, self.root)
 
     def current_version(self) -> int:
-        pointer = self._path(f"{self.root}/CURRENT")
-        if not self._fs.exists(pointer):
-            return 0
-        stream = self._fs.open(pointer)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
+        return self.log.latest()
 
     def current(self) -> DataFrame:
-        version = self.current_version()
-        if version == 0:
-            if self.seed is None:
-                return self.spark.createDataFrame([], S.JOBS)
-            return self.seed.select(*S.JOBS_COLUMNS)
-        return self.spark.read.schema(S.JOBS).parquet(self._version_path(version))
+        return self.read_version(self.current_version())
 
     def read_version(self, version: int) -> DataFrame:
         """A given version; version 0 is the seed (or an empty store)."""
@@ -73,28 +53,18 @@ class JobStore:
             if self.seed is None:
                 return self.spark.createDataFrame([], S.JOBS)
             return self.seed.select(*S.JOBS_COLUMNS)
-        return self.spark.read.schema(S.JOBS).parquet(self._version_path(version))
+        return self.spark.read.schema(S.JOBS).parquet(self.log.location(version))
 
     def publish(self, snapshot: DataFrame, version: int | None = None) -> DataFrame:
-        """Write ``snapshot`` as the next version (or as ``version``), then point CURRENT at it.
+        """Write ``snapshot`` as the next version (or as ``version``) and commit it.
 
-        An explicit version may be rewritten: a replayed micro-batch recomputes
-        it from the previous version, which is never the one being written.
+        An explicit version may be written again: a replayed micro-batch
+        recomputes it from the previous version and commits a newer attempt.
         """
-        mode = "overwrite" if version is not None else "errorifexists"
         version = version if version is not None else self.current_version() + 1
-        path = self._version_path(version)
-        snapshot.select(*S.JOBS_COLUMNS).write.mode(mode).parquet(path)
-        tmp = self._path(f"{self.root}/.CURRENT-{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(f"{version}\n".encode()))
-        finally:
-            out.close()
-        target = self._path(f"{self.root}/CURRENT")
-        if self._fs.exists(target):
-            self._fs.delete(target, False)
-        self._fs.rename(tmp, target)
+        path = self.log.new_attempt(version)
+        snapshot.select(*S.JOBS_COLUMNS).write.mode("errorifexists").parquet(path)
+        self.log.commit(version, path)
         return self.spark.read.schema(S.JOBS).parquet(path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import json
 import random
 from decimal import Decimal
@@ -175,3 +176,16 @@ def test_upsert_twice_equals_once(spark, odd):
     assert len(hit) == 1 and hit[0]["title"] == "changed" and hit[0]["job_url"] == some[0]
     new = once.filter(F.col("url_key") == "https://new.example/1").collect()
     assert len(new) == 1 and new[0]["title"] == "newer" and new[0]["id"] > store.agg(F.max("id")).first()[0]
+
+
+def test_store_versions_are_append_only(spark, tmp_path):
+    from jobforge.operators.store import JobStore
+    store = JobStore(spark, str(tmp_path / "store"))
+    assert store.current_version() == 0 and store.current().count() == 0
+    rows = spark.read.schema(S.JOBS).parquet(f"{os.environ['TEST_DATA_DIR']}/odd/jobs.parquet")
+    store.publish(rows.limit(3))
+    assert store.current_version() == 1 and store.current().count() == 3
+    store.publish(rows.limit(5), version=2)
+    store.publish(rows.limit(7), version=2)  # a replayed write of the same version: the newer commit wins
+    assert store.current_version() == 2 and store.current().count() == 7
+    assert store.read_version(1).count() == 3
