@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobforge.functions.text import utrim
+from jobforge.functions.memo import reuse
 
 STRING_MAP = "map<string,string>"
 
@@ -93,6 +94,7 @@ def _present_at(obj: Column, key: Column) -> Column:
         F.lit(False))
 
 
+@reuse
 def pick_first(obj: Column, keys: list[str]) -> Column:
     """struct<key, text, kind> of the first key whose value is present, else null.
 
@@ -105,6 +107,7 @@ def pick_first(obj: Column, keys: list[str]) -> Column:
         key.alias("key"), obj["s"].getItem(key).alias("text"), obj["k"].getItem(key).alias("kind")))
 
 
+@reuse
 def with_children(obj: Column, names: list[str]) -> Column:
     """The parsed object with the keys of its object children added as ``name.key``."""
     s, k = obj["s"], obj["k"]
@@ -122,6 +125,7 @@ def raw_text(v: Column) -> Column:
     return F.when(v.isNotNull() & (v["kind"] != "n"), v["text"])
 
 
+@reuse
 def clean_text(v: Column) -> Column:
     """Scalar value to text: null -> '', strings trimmed of Unicode white space."""
     return F.when(v.isNull() | (v["kind"] == "n"), F.lit("")).when(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from jobforge.functions.memo import reuse
 
 # Full-width digits and their ASCII counterparts.
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
@@ -26,6 +27,7 @@ def _num(text: Column) -> Column:
     return F.translate(text, FULL_WIDTH_DIGITS, ASCII_DIGITS).try_cast(WIDE)
 
 
+@reuse
 def parse_salary_exact(salary: Column) -> Column:
     """struct<min, max, avg> as decimal(38, 2), null fields when unknown."""
     s = F.regexp_replace(salary, " ", "")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobforge.functions.jsonfields import (
     field, is_present, is_truthy, parse_array, parse_object, raw_text)
 from jobforge.functions.text import LINE_BREAK, WS_CLASS, utrim
+from jobforge.functions.memo import reuse
 
 # Tag separators of board A and the wider set of board B.
 SEPARATORS_A = "[、,/|]+"
@@ -33,6 +34,7 @@ def _item_text(item: Column) -> Column:
     return F.when(item["kind"] == "{", named).when(item["kind"] == "n", F.lit(None)).otherwise(item["text"])
 
 
+@reuse
 def split_skills(v: Column, separators: str) -> Column:
     """array<string> of skill names from a picked tag value (see ``pick_first``).
 
@@ -68,6 +70,7 @@ def line_skills(description: Column, limit: int = LINE_LIMIT) -> Column:
     return F.slice(short, 1, limit)
 
 
+@reuse
 def description_skills(description: Column) -> Column:
     """Lexicon terms of the description, else its short lines."""
     terms = lexicon_skills(description)
@@ -79,6 +82,7 @@ def skills_json(skills: Column) -> Column:
     return F.to_json(F.coalesce(skills, F.array().cast("array<string>")))
 
 
+@reuse
 def parse_skills_text(text: Column) -> Column:
     """Stored skills text -> list of trimmed non-empty strings; null when not an array."""
     items = parse_array(text)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from jobforge.functions.jsonfields import is_truthy, pick_first, raw_text
 from jobforge import schema as S
+from jobforge.functions.memo import reuse
 
 _URL_PARTS = r"^([^#?]*)(?:\?([^#]*))?(#.*)?$"
 _HOST_LIKE = r"^[A-Za-z0-9.-]+\.[A-Za-z]{2,}/"
 
 
+@reuse
 def job_url_from(link: Column, ident: Column, prefix: str = S.A_JOB_URL_PREFIX) -> Column:
     """Board A posting URL from the picked link and id values (see ``pick_first``).
 
@@ -29,6 +31,7 @@ def job_url_a(job: Column, url_keys=S.A_URL_KEYS, id_keys=S.A_ID_KEYS,
     return job_url_from(pick_first(job, url_keys), pick_first(job, id_keys), prefix)
 
 
+@reuse
 def logo_url(raw: Column, default_host: str = S.B_LOGO_HOST) -> Column:
     """Absolute logo image URL; '' for empty values and data URIs."""
     stripped = F.regexp_replace(raw, "^/+", "")
