@@ -1,10 +1,13 @@
-"""The curated ``jobs`` store: versioned Parquet snapshots and keyed upserts.
-
-A store is a folder of snapshot versions with a commit log: writers always
-write a new folder next to the version they read and then commit it; earlier
-versions stay for recovery.  A
-store without versions starts from a seed table (for example an exported
-``jobs.parquet``).
+"""The curated ``jobs`` store: versioned, bucketed Parquet snapshots and keyed upserts.
+
+Rows are spread over a fixed number of buckets by a hash of their URL key.  A
+version is a manifest (see ``VersionLog``) naming one folder per bucket and
+the largest id handed out.  An upsert reads only the buckets its batch
+touches, merges them with the batch, writes those buckets to a new folder and
+carries every other bucket forward by reference, so its cost follows the
+batch, not the store.  Nothing is rewritten in place; earlier versions stay
+for recovery.  A store without versions starts from a seed table (for
+example an exported ``jobs.parquet``).
 """
 
 from __future__ import annotations
@@ -32,14 +35,23 @@ def run_timestamp() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
+BUCKETS_CONF = "jobforge.store.buckets"
+DEFAULT_BUCKETS = 64
+BUCKET_COL = "_bucket"
+
+
 class JobStore:
-    """Versioned snapshots of the jobs table under ``root`` (see ``VersionLog``)."""
+    """Versioned, bucketed snapshots of the jobs table under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
         self.log = VersionLog(spark, self.root)
+        self.buckets = int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+
+    def bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     def current_version(self) -> int:
         return self.log.latest()
@@ -47,25 +59,62 @@ class JobStore:
     def current(self) -> DataFrame:
         return self.read_version(self.current_version())
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], S.JOBS)
+        return self.spark.read.schema(S.JOBS).parquet(*folders).select(*S.JOBS_COLUMNS)
+
     def read_version(self, version: int) -> DataFrame:
         """A given version; version 0 is the seed (or an empty store)."""
         if version == 0:
             if self.seed is None:
                 return self.spark.createDataFrame([], S.JOBS)
             return self.seed.select(*S.JOBS_COLUMNS)
-        return self.spark.read.schema(S.JOBS).parquet(self.log.location(version))
+        return self._read(sorted(self.log.manifest(version)["buckets"].values()))
+
+    def _write(self, rows: DataFrame, version: int, carried: dict[str, str], max_id: int) -> DataFrame:
+        """Write ``rows`` (whole buckets) and commit them together with the ``carried`` buckets."""
+        path = self.log.new_attempt(version)
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.JOBS.fields])
+        keyed = typed.withColumn(BUCKET_COL, self.bucket(url_key(F.col("job_url"))))
+        (keyed.repartition(BUCKET_COL).write.mode("errorifexists")
+         .partitionBy(BUCKET_COL).parquet(path))
+        written = {name.split("=", 1)[1]: folder for name, folder in self.log.subfolders(path).items()
+                   if name.startswith(BUCKET_COL + "=")}
+        new_max = self._read(list(written.values())).agg(F.max("id")).first()[0] or 0
+        buckets = {**carried, **written}
+        self.log.commit(version, {"buckets": buckets, "max_id": max(max_id, new_max)})
+        return self._read(sorted(buckets.values()))
 
     def publish(self, snapshot: DataFrame, version: int | None = None) -> DataFrame:
-        """Write ``snapshot`` as the next version (or as ``version``) and commit it.
+        """Write a whole snapshot as the next version (or as ``version``) and commit it.
 
         An explicit version may be written again: a replayed micro-batch
         recomputes it from the previous version and commits a newer attempt.
         """
         version = version if version is not None else self.current_version() + 1
-        path = self.log.new_attempt(version)
-        snapshot.select(*S.JOBS_COLUMNS).write.mode("errorifexists").parquet(path)
-        self.log.commit(version, path)
-        return self.spark.read.schema(S.JOBS).parquet(path)
+        return self._write(snapshot, version, {}, 0)
+
+    def upsert(self, batch: DataFrame, batch_order: list[str], run_ts: dt.datetime | None = None,
+               version: int | None = None, base: int | None = None) -> DataFrame:
+        """Merge ``batch`` postings into version ``base`` (default: current) as ``version`` (default: next).
+
+        Only the buckets holding a batch key are read and rewritten; the set of
+        touched buckets has at most ``buckets`` entries.
+        """
+        base = self.current_version() if base is None else base
+        version = base + 1 if version is None else version
+        run_ts = run_ts or run_timestamp()
+        if base == 0:
+            return self._write(merge_postings(self.read_version(0), batch, run_ts, batch_order), version, {}, 0)
+        manifest = self.log.manifest(base)
+        winners = batch_winners(batch, batch_order).checkpoint(eager=True)
+        touched = {str(r[0]) for r in
+                   winners.select(self.bucket(F.col("url_key")).alias("b")).distinct().collect()}
+        stored = self._read([f for k, f in manifest["buckets"].items() if k in touched])
+        carried = {k: f for k, f in manifest["buckets"].items() if k not in touched}
+        merged = merge_winners(stored, winners, run_ts, manifest["max_id"])
+        return self._write(merged, version, carried, manifest["max_id"])
 
 
 def last_per_key(batch: DataFrame, order: list[str]) -> DataFrame:
@@ -84,11 +133,12 @@ def batch_winners(batch: DataFrame, batch_order: list[str]) -> DataFrame:
     return b.select("url_key", *S.POSTING_COLUMNS)
 
 
-def new_key_ids(store: DataFrame, keys: DataFrame) -> DataFrame:
-    """(url_key, id) for the distinct keys absent from the store, ids above its maximum."""
+def new_key_ids(store: DataFrame, keys: DataFrame, max_id: int | None = None) -> DataFrame:
+    """(url_key, id) for the distinct keys absent from the store, ids above its maximum (or ``max_id``)."""
     stored = store.select(url_key(F.col("job_url")).alias("url_key"))
     fresh = keys.select("url_key").distinct().join(stored, "url_key", "left_anti")
-    max_id = store.agg(F.max("id")).first()[0] or 0
+    if max_id is None:
+        max_id = store.agg(F.max("id")).first()[0] or 0
     return assign_ids(fresh, max_id)
 
 
@@ -101,9 +151,13 @@ def merge_postings(store: DataFrame, batch: DataFrame, run_ts: dt.datetime,
     id, status, created_at and their job_url spelling; new keys get fresh ids
     above the stored maximum.  The result has the store columns plus url_key.
     """
+    return merge_winners(store, batch_winners(batch, batch_order), run_ts)
+
+
+def merge_winners(store: DataFrame, b: DataFrame, run_ts: dt.datetime, max_id: int | None = None) -> DataFrame:
+    """Full outer join of stored rows and per-key batch winners (see ``merge_postings``)."""
     ts = F.lit(run_ts).cast("timestamp")
-    b = batch_winners(batch, batch_order)
-    ids = new_key_ids(store, b)
+    ids = new_key_ids(store, b, max_id)
     b = b.join(ids.withColumnRenamed("id", "new_id"), "url_key", "left")
     s = store.select(*S.JOBS_COLUMNS).withColumn("url_key", url_key(F.col("job_url")))
 
@@ -125,9 +179,8 @@ def merge_postings(store: DataFrame, batch: DataFrame, run_ts: dt.datetime,
     return joined.select(*cols)
 
 
-def upsert(store: JobStore, batch: DataFrame, batch_order: list[str],
+def upsert(store: "JobStore", batch: DataFrame, batch_order: list[str],
            run_ts: dt.datetime | None = None) -> DataFrame:
-    """Merge ``batch`` into the store's current version and publish the result."""
-    merged = merge_postings(store.current(), batch, run_ts or run_timestamp(), batch_order)
-    written = store.publish(merged)
+    """Merge ``batch`` into the store's current version and publish the result (with ``url_key``)."""
+    written = store.upsert(batch, batch_order, run_ts)
     return written.withColumn("url_key", url_key(F.col("job_url")))

@@ -189,3 +189,33 @@ def test_store_versions_are_append_only(spark, tmp_path):
     store.publish(rows.limit(7), version=2)  # a replayed write of the same version: the newer commit wins
     assert store.current_version() == 2 and store.current().count() == 7
     assert store.read_version(1).count() == 3
+
+
+def test_partial_upsert_equals_full_merge(spark, tmp_path, odd):
+    """An upsert that rewrites only touched buckets gives the same store as merging into the whole store."""
+    from jobforge.operators.store import JobStore
+    seed = spark.read.schema(S.JOBS).parquet(f"{odd}/jobs.parquet")
+    spark.conf.set("jobforge.store.buckets", "16")
+    try:
+        store = JobStore(spark, str(tmp_path / "store"), seed=seed)
+    finally:
+        spark.conf.unset("jobforge.store.buckets")
+    order = ["captured_at", "seq", "ord"]
+    ts = dt.datetime(2026, 12, 1)
+    urls = [r["job_url"] for r in seed.filter(F.col("job_url") != "").orderBy("id").limit(2).collect()]
+    first = spark.createDataFrame([_posting("https://new.example/a", "a", 1)]).select(
+        *S.POSTING_COLUMNS, *order)
+    v1 = store.upsert(first, order, ts)
+    second = spark.createDataFrame([_posting(urls[0].upper(), "x", 2), _posting("https://new.example/b", "b", 3),
+                                    _posting(urls[1], "y", 4)]).select(*S.POSTING_COLUMNS, *order)
+    v2 = store.upsert(second, order, ts)
+    full = merge_postings(v1, second, ts, order).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.JOBS.fields])
+    assert store.current_version() == 2
+    assert len(store.log.manifest(2)["buckets"]) <= 16
+    cols = [c for c in S.JOBS_COLUMNS if c != "id"]
+    assert sorted(map(repr, v2.select(*cols).collect())) == sorted(map(repr, full.select(*cols).collect()))
+    ids = [r["id"] for r in v2.select("id").collect()]
+    assert len(ids) == len(set(ids)) == seed.count() + 2
+    assert v2.filter(F.col("job_url") == "https://new.example/b").first()["id"] > max(
+        r["id"] for r in v1.select("id").collect())
