@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from jobforge.functions.jsonfields import object_items, parse_array, parse_object
 from jobforge.functions.text import json_string_literal
 
-# A safety bound on nesting depth; documents deeper than this are cut and counted.
-MAX_DEPTH = 64
-
 
 def object_text(obj: Column) -> Column:
     """Compact JSON text of a parsed object (key order and number spelling kept)."""
@@ -49,7 +46,8 @@ def walk_objects(docs: DataFrame, keys: list[str], text_col: str = "doc") -> Dat
     first = first.filter(F.col("kind").isin("{", "["))
     level = first.checkpoint(eager=True)
     found = [level.filter(F.col("kind") == "{")]
-    for _ in range(MAX_DEPTH):
+    # Every level is walked; depth is bounded by the JSON reader's own nesting limit.
+    while True:
         nxt = (level.select(*keys, "path", F.posexplode(_children(F.col("text"), F.col("kind"))).alias("i", "c"))
                .filter(F.col("c.kind").isin("{", "["))
                .select(*keys, F.concat("path", F.array(-F.col("i"))).alias("path"),

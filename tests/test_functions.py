@@ -219,3 +219,10 @@ def test_partial_upsert_equals_full_merge(spark, tmp_path, odd):
     assert len(ids) == len(set(ids)) == seed.count() + 2
     assert v2.filter(F.col("job_url") == "https://new.example/b").first()["id"] > max(
         r["id"] for r in v1.select("id").collect())
+
+
+def test_json_walk_includes_every_depth(spark):
+    depth = 70
+    doc = '{"a":' * depth + "1" + "}" * depth
+    out = walk_objects(spark.createDataFrame([(1, doc)], "doc_id int, doc string"), ["doc_id"])
+    assert out.count() == depth
