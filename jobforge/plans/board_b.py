@@ -69,13 +69,15 @@ def enrich(records: DataFrame, detail: DataFrame) -> DataFrame:
             .drop("_page_desc"))
 
 
-def fill_skills(records: DataFrame, lib: DataFrame, keyword: str = KEYWORD) -> DataFrame:
+def record_key() -> Column:
+    return F.concat_ws("|", F.col("run_id"), F.col("page_no").cast("string"), F.col("job_url"))
+
+
+def fill_skills(records: DataFrame, lib: K.SkillLibrary, keyword: str = KEYWORD) -> DataFrame:
     """Adds ``skills`` and ``origin``: given tags, else description terms or lines, else a dictionary sample."""
-    df = K.with_matches(records, lib, keyword)
+    df = K.with_sample(K.with_matches(records, lib, keyword), lib, record_key(), "_sample")
     from_desc = description_skills(F.col("description"))
-    key = F.concat_ws("|", F.col("run_id"), F.col("page_no").cast("string"), F.col("job_url"))
-    sample = K.sample_phrases(key, F.col("names"), F.col("items"))
-    df = fence(df.withColumn("_desc_skills", from_desc).withColumn("_sample", sample))
+    df = fence(df.withColumn("_desc_skills", from_desc))
     given = F.size("skills_list") > 0
     by_desc = F.size("_desc_skills") > 0
     return (df.withColumn("origin", F.when(given, "given").when(by_desc, "description")
@@ -141,7 +143,7 @@ def cascade_records(t: Tables, pages: DataFrame | None = None) -> DataFrame:
             .unionByName(anchors.withColumn("_prio", F.lit(2))))
 
 
-def finished_cascade(t: Tables, pages: DataFrame | None, lib: DataFrame, run_ts: dt.datetime,
+def finished_cascade(t: Tables, pages: DataFrame | None, lib: K.SkillLibrary, run_ts: dt.datetime,
                      keyword: str = KEYWORD) -> DataFrame:
     """Cascade records of ``pages``, kept run-wide, with skills filled and finished."""
     kept = run_first(cascade_records(t, pages))
@@ -298,9 +300,8 @@ def dictionary_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skill_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to four phrases drawn without replacement from each state record's matched pool."""
     recs, lib = _state_with_lib(Tables(spark, tables_dir))
-    m = K.with_matches(recs, lib, KEYWORD)
-    key = F.concat_ws("|", F.col("run_id"), F.col("page_no").cast("string"), F.col("job_url"))
-    return m.select(*RECORD, K.sample_phrases(key, F.col("names"), F.col("items")).alias("skills"))
+    m = K.with_sample(K.with_matches(recs, lib, KEYWORD), lib, record_key(), "skills")
+    return m.select(*RECORD, "skills")
 
 
 def detail_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:

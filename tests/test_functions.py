@@ -226,3 +226,31 @@ def test_json_walk_includes_every_depth(spark):
     doc = '{"a":' * depth + "1" + "}" * depth
     out = walk_objects(spark.createDataFrame([(1, doc)], "doc_id int, doc string"), ["doc_id"])
     assert out.count() == depth
+
+
+def test_large_dictionary_sampling_by_join(spark):
+    """Above the phrase limit phrases are joined, not shipped; draws stay distinct, in the pool, min(4, n) long."""
+    from jobforge.operators import skill_dict as K
+    lib_rows = [(name, pos, f"{name}-{pos}") for name, n in (("java", 6), ("go", 3), ("python", 2))
+                for pos in range(n)]
+    library = spark.createDataFrame(lib_rows, "name string, pos int, phrase string")
+    lib = K.library_row(library, max_phrases=0)
+    assert not lib.inline
+    recs = spark.createDataFrame(
+        [("r1", 1, "u1", "Java 开发"), ("r1", 1, "u2", "Go 后端"), ("r1", 2, "u3", "测试"), ("r2", 1, "u4", "python")],
+        "run_id string, page_no int, job_url string, title string")
+    m = K.with_matches(recs, lib, "")
+    key = F.concat_ws("|", "run_id", F.col("page_no").cast("string"), "job_url")
+    got = {r["job_url"]: (r["names"], r["pool_size"], r["s"])
+           for r in K.with_sample(m, lib, key, "s").collect()}
+    pools = {}
+    for name, _, phrase in lib_rows:
+        pools.setdefault(name, []).append(phrase)
+    for url, (names, size, sample) in got.items():
+        pool = [p for n in names for p in pools[n]]
+        assert size == len(pool)
+        assert len(sample) == min(4, len(pool)) == len(set(sample))
+        assert set(sample) <= set(pool)
+    assert sorted(got["u4"][2]) == ["python-0", "python-1"]
+    again = {r["job_url"]: r["s"] for r in K.with_sample(m, lib, key, "s").collect()}
+    assert again == {u: v[2] for u, v in got.items()}
