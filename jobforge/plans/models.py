@@ -86,9 +86,12 @@ def predict_salary(model, features: DataFrame) -> DataFrame:
 def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted monthly salary (thousands) of every stored posting whose salary is unknown."""
     feats = salary_features(Tables(spark, tables_dir).jobs)
+    targets = feats.filter("unknown")
+    if feats.filter(F.col("label").isNotNull()).isEmpty():
+        # Nothing to learn from: every unknown salary stays unknown.
+        return targets.select("id", "title", *CATEGORICAL, F.lit(None).cast("double").alias("predicted_salary"))
     model = fit_salary_model(feats)
-    return (predict_salary(model, feats.filter("unknown"))
-            .select("id", "title", *CATEGORICAL, "predicted_salary"))
+    return predict_salary(model, targets).select("id", "title", *CATEGORICAL, "predicted_salary")
 
 
 # Skill tagging --------------------------------------------------------------------------------------

@@ -134,3 +134,12 @@ def test_tagger_runs_over_store(spark, odd):
                         | (F.lower(F.trim("skills")) == "null"))
     assert out.count() == empty.count()
     assert out.select("id").distinct().count() == out.count()
+
+
+def test_salary_model_without_known_salaries(spark, tmp_path, odd):
+    jobs = spark.read.parquet(f"{odd}/jobs.parquet").withColumn("salary_avg", F.lit(0).cast("decimal(10,2)"))
+    folder = tmp_path / "tables"
+    jobs.write.parquet(str(folder / "jobs.parquet"))
+    out = models.salary_model(spark, str(folder))
+    assert out.count() == jobs.count()
+    assert out.filter(F.col("predicted_salary").isNotNull()).count() == 0
