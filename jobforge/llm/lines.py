@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobforge.config import checkpoint_dir
 from jobforge.llm.texts import WHITE_SPACE, unwrapped, with_row, wrapped
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -26,10 +27,11 @@ def shared_lines(rows: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
         # Two hashes with unlike seeds: 128 bits tell all lines of any corpus apart.
         .select("key", "pos", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
     )
-    common = (
+    checkpoint_dir(rows.sparkSession)
+    common = (  # written out, so that Spark sees its size and can split a very common line in the join
         lines.groupBy("h", "g", "key").agg(F.lit(1).alias("one"))
         .groupBy("h", "g").agg(F.count("one").alias("n_docs"), F.max("key").alias("last"))
-        .where(F.col("n_docs") >= min_docs)
+        .where(F.col("n_docs") >= min_docs).select("h", "g", "last").checkpoint()
     )
     return (
         lines.join(common, ["h", "g"]).where(F.col("key") < F.col("last"))

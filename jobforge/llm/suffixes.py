@@ -110,12 +110,13 @@ def sorted_suffixes(data: np.ndarray, places: np.ndarray, length: int) -> tuple[
     everywhere = np.arange(n)
     order, group = ranked(first, everywhere)
     while depth < length:
-        rank = np.zeros(n + length, np.uint64)
+        rank = np.zeros(n + length, np.uint32)
         rank[order] = group
         step = min(depth, length - depth)
         depth += step
         of = everywhere if depth < length else places
-        order, group = ranked(rank[of] << (low if small else np.uint64(32)) | rank[of + step], of)
+        here, ahead = (rank[:n], rank[step : n + step]) if of is everywhere else (rank[of], rank[of + step])
+        order, group = ranked(here.astype(np.uint64) << (low if small else np.uint64(32)) | ahead, of)
     if len(order) != len(places):
         wanted = np.zeros(n, bool)
         wanted[places] = True
