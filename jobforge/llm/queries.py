@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobforge.llm import contamination, lines, quality, simhash, substrings, suffixes
+from jobforge.llm import contamination, lines, mixing, quality, simhash, substrings, suffixes, url_rules
+
+# Tokens that the training mixture should have from each domain.
+TARGETS = {"clean": 0.95, "poor": 0.04, "toxic": 0.01}
+
+URL_RULES = [  # host, path, verdict
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +67,24 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines left after dropping those that three documents or more share, but for the last such document."""
     done = lines.drop_shared_lines(_documents(spark, tables_dir), min_chars=20, min_docs=3)
     return done.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """Domain of each judged document; one without a judgement has none."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to take each document so that the domains' tokens meet their targets."""
+    documents = _documents(spark, tables_dir)
+    model = mixing.fit_domains(documents, labelled_domains(spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    scored = mixing.score_domains(documents, model).drop("text")
+    return mixing.with_copies(mixing.fit_rates(scored, model.domains, TARGETS))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule that decides on each page's URL, and its verdict."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.apply_rules(pages, rules).drop("url")
