@@ -4,7 +4,8 @@ Every window of ``window`` words gets a Rabin-Karp hash.  Within a block of
 documents only the earliest window of a hash goes on, so a passage that a
 third of all documents share puts one entry per block into the shuffle.  The
 entries are dealt by a second hash, and each task finds the earliest of its
-windows; later ones merge into maximal intervals of words to remove.
+windows.  Later ones go on to the task that has their document's share, packed
+again, and merge there into maximal intervals of words to remove.
 
 Hashes travel as packed numbers, about ten bytes a window.  Together with the
 partition that the second hash picks they tell windows apart by 64 bits plus
@@ -21,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobforge.llm.texts import Rolling, mixed, pieces, spread, unwrapped, utf8, with_row, word_bounds, word_hashes, wrapped
+from jobforge.llm.texts import Rolling, mixed, pieces, unwrapped, utf8, with_row, word_bounds, word_hashes, wrapped
 
-BLOCK_WINDOWS = 1_000_000
-BYTES_PER_PARTITION = 12_000_000
+BLOCK_WINDOWS = 800_000
+BYTES_PER_PARTITION = 10_000_000
 _SECOND_BASE = 0xD1342543DE82EF95
 _PACKED = "part int, hashes binary, docs binary, starts binary"
 
@@ -84,7 +85,7 @@ def _rows(part: np.ndarray, hashes: np.ndarray | None, docs: np.ndarray, starts:
 
 
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
-    """``key`` and ``later``: packed starts of the windows that also start earlier in the corpus."""
+    """``key`` and ``gone``: pairs (begin, end) of the words in windows that also start earlier in the corpus."""
     spark = rows.sparkSession
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BYTES_PER_PARTITION))
@@ -109,32 +110,51 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
         if n:
             yield block(held)
 
-    def by_doc(docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(docs, kind="stable")
-        docs, starts = docs[order], starts[order]
-        first = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
-        ends = np.append(first, len(docs)).astype(np.int32) * 4
-        packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(starts.astype(np.uint32))])
-        return pa.RecordBatch.from_arrays([pa.array(docs[first]), packed], ["key", "later"])
+    def dealt(docs: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        part = (mixed(docs.view(np.uint64), 3) % np.uint64(parts)).astype(np.int32)
+        found = [(p, d, s) for p, _, d, s in _rows(part, None, docs, starts)]
+        if found:
+            part, docs, starts = zip(*found, strict=True)
+            columns = [pa.array(part, pa.int32()), pa.array(docs, pa.binary()), pa.array(starts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "docs", "starts"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        late, held = [], []
         for batch in batches:
             for hashes, docs, starts in zip(batch["hashes"], batch["docs"], batch["starts"], strict=True):
-                docs, starts = _unpacked(docs.as_py(), np.int64), _unpacked(starts.as_py(), np.uint32)
+                places = _unpacked(docs.as_py(), np.int64), _unpacked(starts.as_py(), np.uint32)
                 if len(hashes.as_py()):
-                    held.append((_unpacked(hashes.as_py(), np.uint64), docs, starts))
+                    held.append((_unpacked(hashes.as_py(), np.uint64), *places))
                 else:
-                    yield by_doc(docs, starts)
+                    late.append(places)
         if held:
             hashes, docs, starts = (np.concatenate(x) for x in zip(*held, strict=True))
-            del held
-            late = later(hashes, docs, starts)
-            if late.any():
-                yield by_doc(docs[late], starts[late])
+            held.clear()
+            found = later(hashes, docs, starts)
+            late.append((docs[found], starts[found]))
+        if late:
+            yield from dealt(*(np.concatenate(x) for x in zip(*late, strict=True)))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [
+            (_unpacked(d.as_py(), np.int64), _unpacked(s.as_py(), np.uint32).astype(np.int64))
+            for batch in batches for d, s in zip(batch["docs"], batch["starts"], strict=True)
+        ]
+        if not held:
+            return
+        docs, starts = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.lexsort((starts, docs))
+        docs, starts = docs[order], starts[order]
+        new = np.diff(docs, prepend=docs[:1] - 1) != 0
+        apart = np.flatnonzero(new | (np.diff(starts, prepend=0) > window))
+        runs = np.stack([starts[apart], starts[np.append(apart[1:], len(starts)) - 1] + window], axis=1).astype(np.int32)
+        first = np.flatnonzero(new[apart])
+        packed = [x.tobytes() for x in np.split(runs, first[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(docs[apart[first]]), pa.array(packed, pa.binary())], ["key", "gone"])
 
     entries = rows.select("key", "text").mapInArrow(hashed, _PACKED).repartitionById(parts, F.col("part"))
-    return entries.mapInArrow(counted, "key long, later binary")
+    late = entries.mapInArrow(counted, "part int, docs binary, starts binary").repartitionById(parts, F.col("part"))
+    return late.mapInArrow(merged, "key long, gone binary")
 
 
 def drop_repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 20) -> DataFrame:
@@ -148,20 +168,17 @@ def drop_repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_colum
     Rows of one id are read as copies of one document: neither is earlier.
     """
     rows = wrapped(docs, id_column, text_column)
-    found = repeated_windows(rows, window).groupBy("key").agg(F.collect_list("later").alias("later"))
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed, spans = [], [], [], []
-            for text, starts in zip(batch["text"], batch["later"], strict=True):
+            for text, gone in zip(batch["text"], batch["gone"], strict=True):
                 words = (text.as_py() or "").encode().split()  # for bytes, white space is exactly the six ASCII characters
                 n_words.append(len(words))
-                starts = np.frombuffer(b"".join(starts.as_py() or ()), np.uint32).astype(np.int64)
-                gone = spread(starts[starts < len(words)], window, len(words)) if len(starts) else np.zeros(0, bool)
-                edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
+                edges = np.minimum(np.frombuffer(gone.as_py() or b"", np.int32), len(words)).tolist()
                 spans.append([{"begin": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-                n_removed.append(int(gone.sum()))
+                n_removed.append(sum(edges[1::2]) - sum(edges[::2]))
                 left = words if not edges else [w for a, b in zip([0, *edges[1::2]], [*edges[::2], len(words)], strict=True) for w in words[a:b]]
                 kept.append(b" ".join(left).decode())
             yield pa.RecordBatch.from_arrays(
@@ -170,5 +187,5 @@ def drop_repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_colum
             )
 
     added = "kept string, n_words long, n_removed long, spans array<struct<begin: long, end: long>>"
-    done = rows.join(found, "key", "left").select("row", "text", "later").mapInArrow(run, with_row(rows, added))
+    done = rows.join(repeated_windows(rows, window), "key", "left").select("row", "text", "gone").mapInArrow(run, with_row(rows, added))
     return unwrapped(done, docs, text_column, {text_column: F.col("kept"), **{n: F.col(n) for n in ("n_words", "n_removed", "spans")}})

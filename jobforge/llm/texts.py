@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAST_ID = 2**63 - 1
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 
 # The white space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
