@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from jobforge.config import checkpoint_dir
 from jobforge.llm.texts import WHITE_SPACE, order_key
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 13
 
 
 class DomainModel(NamedTuple):
@@ -95,7 +95,7 @@ def score_domains(docs: DataFrame, model: DomainModel, text_column: str = "text"
 
 def fit_rates(
     scored: DataFrame, domains: list[str], targets: dict[str, float], total_tokens: float | None = None,
-    max_steps: int = 60, tolerance: float = 1e-4,
+    max_steps: int = 40, tolerance: float = 1e-3,
 ) -> DataFrame:
     """Every row of ``scored`` with ``rate``, the expected number of times to take it.
 
