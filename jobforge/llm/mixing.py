@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from jobforge.config import checkpoint_dir
 from jobforge.llm.texts import WHITE_SPACE, order_key
 
-BUCKETS = 1 << 13
+BUCKETS = 1 << 15
+# Smaller log odds than this are chance or topic, and long texts have many of them.
+TELLING = 0.5
 
 
 class DomainModel(NamedTuple):
-    """Naive Bayes over hashed words: per domain a prior and a weight for each bucket, in logarithms."""
+    """Naive Bayes over hashed words: per domain a prior, and for each bucket its share of words, in logarithms."""
 
     domains: list[str]
     priors: list[float]
@@ -40,32 +42,33 @@ def _buckets(text_column: str) -> Column:
 
 def fit_domains(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", domain_column: str = "domain",
-    max_labelled: int = 20_000, smoothing: float = 0.5,
+    max_labelled: int = 20_000, smoothing: float = 20_000.0,
 ) -> DomainModel:
     """Fit the classifier on documents with a known domain.
 
     At most ``max_labelled`` labelled rows take part, chosen by the hash of
     their id, with their whole texts.  Labels without an id or a domain don't.
+    Equal texts of a domain count once.  ``smoothing`` words in their usual
+    shares are added to each domain, so a rare word says little about it.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(domain_column).cast("string").alias("domain")).dropna()
     chosen = known.orderBy(F.xxhash64("id"), "id", "domain").limit(max_labelled)
-    counts = (
+    texts = (
         docs.select(F.col(id_column).alias("id"), F.col(text_column)).join(chosen, "id")
-        .select("domain", F.explode_outer(_buckets(text_column)).alias("bucket"))
-        .groupBy("domain", "bucket").agg(F.count(F.lit(1)).alias("n")).collect()
+        .select("domain", _buckets(text_column).alias("buckets")).distinct()
     )
-    rows = {r["domain"]: r["n"] for r in chosen.groupBy("domain").agg(F.count("id").alias("n")).collect()}
-    domains = sorted({r["domain"] for r in counts})
-    weights, priors = [], []
-    for domain in domains:
-        own = {r["bucket"]: r["n"] for r in counts if r["domain"] == domain and r["bucket"] is not None}
-        total = math.log(sum(own.values()) + smoothing * BUCKETS)
-        weights.append([math.log(own.get(b, 0) + smoothing) - total for b in range(BUCKETS)])
-        priors.append(math.log(rows[domain] / sum(rows.values())))
+    counts = texts.select("domain", F.explode(F.concat(F.array(F.lit(-1)), "buckets")).alias("bucket")).groupBy("domain", "bucket").count()
+    found = {(r["domain"], r["bucket"]): r["count"] for r in counts.toLocalIterator()}  # bucket -1 counts the texts
+    domains = sorted({d for d, _ in found})
+    texts_of = {d: found.pop((d, -1)) for d in domains}
+    size = {d: sum(n for (of, _), n in found.items() if of == d) for d in domains}
+    usual = [sum(found.get((d, b), 0) for d in domains) / max(1, sum(size.values())) + 1e-9 for b in range(BUCKETS)]
+    weights = [[math.log((found.get((d, b), 0) + smoothing * usual[b]) / (size[d] + smoothing)) for b in range(BUCKETS)] for d in domains]
+    priors = [math.log(texts_of[d] / sum(texts_of.values())) for d in domains]
     return DomainModel(domains, priors, weights)
 
 
-def score_domains(docs: DataFrame, model: DomainModel, text_column: str = "text", evidence: int = 100) -> DataFrame:
+def score_domains(docs: DataFrame, model: DomainModel, text_column: str = "text", evidence: int = 400) -> DataFrame:
     """Every input row with ``n_tokens`` (words) and ``posteriors``, in the order of the model's domains.
 
     The words of a text aren't independent, so a text never counts for more
@@ -73,20 +76,22 @@ def score_domains(docs: DataFrame, model: DomainModel, text_column: str = "text"
     has no tokens, and the prior as its posterior.  The added columns replace
     input columns of their names.
     """
-    buckets, n = F.col("buckets"), F.size("buckets")
+    n = F.size("words")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _buckets(text_column).alias("buckets"))
+    rows = rows.select("row", F.size("buckets").cast("long").alias("n_tokens"), F.col("buckets").alias("words"))
 
     def score(domain: int) -> Column:
         """Log odds against the first domain, whose own are 0."""
         if not domain:
             return F.lit(0.0)
-        odds = [round(a - b, 5) for a, b in zip(model.weights[domain], model.weights[0], strict=True)]
+        odds = [a - b for a, b in zip(model.weights[domain], model.weights[0], strict=True)]
+        odds = [round(o, 3) if abs(o) >= TELLING else 0 for o in odds]
         table = F.from_json(F.lit(json.dumps(odds)), "array<double>")
-        summed = F.aggregate(buckets, F.lit(0.0), lambda s, b: s + F.get(table, b))
+        summed = F.aggregate("words", F.lit(0.0), lambda s, b: s + F.get(table, b))
         return summed * F.least(F.lit(1.0), evidence / F.greatest(n, F.lit(1))) + F.lit(model.priors[domain] - model.priors[0])
 
     scores = F.array(*[score(d) for d in range(len(model.domains))]).cast("array<double>")
-    rows = rows.select("row", n.cast("long").alias("n_tokens"), scores.alias("scores"))
+    rows = rows.select("row", "n_tokens", scores.alias("scores"))
     rows = rows.withColumn("odds", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))))
     posteriors = F.transform("odds", lambda o: o / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("n_tokens", "posteriors")]
@@ -95,7 +100,7 @@ def score_domains(docs: DataFrame, model: DomainModel, text_column: str = "text"
 
 def fit_rates(
     scored: DataFrame, domains: list[str], targets: dict[str, float], total_tokens: float | None = None,
-    max_steps: int = 40, tolerance: float = 1e-3,
+    max_steps: int = 30, tolerance: float = 0.01,
 ) -> DataFrame:
     """Every row of ``scored`` with ``rate``, the expected number of times to take it.
 

@@ -149,7 +149,8 @@ def links(classes: DataFrame, distance: int, sample_size: int = 4096) -> DataFra
     ``sample_size`` fingerprints, taken by hash, only steer the plan; every
     plan finds the same components.
     """
-    sample = classes.select("fp").orderBy(F.xxhash64("fp"), "fp").limit(sample_size).toPandas()["fp"].to_numpy(np.int64).view(np.uint64)
+    chosen = classes.select("fp").orderBy(F.xxhash64("fp"), "fp").limit(sample_size).collect()
+    sample = np.array([r["fp"] for r in chosen], np.int64).view(np.uint64)
     if len(sample) < 2:
         return classes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     masks = np.array(plan_masks(sample, classes.count(), distance), np.uint64)

@@ -26,7 +26,7 @@ from jobforge.llm.texts import PIECE_BYTES, byte_hashes, mixed, pieces, spread,
 
 GRAM = 64
 _PLACE_BITS = 21  # two ranks and a place fit one number
-CHUNK = 1_500_000
+CHUNK = 1_000_000
 
 
 def _slices(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
@@ -219,11 +219,14 @@ def repeated_strings(rows: DataFrame, length: int, keep_first: bool) -> DataFram
     )
     # The first copy has its own result, every later one that of the last.
     place = F.struct("at_key", "at_start")
+    # They are looked up by a number made from the segment: Spark then deals both sides anew, and can split a segment
+    # that a large share of all documents has.
+    number = F.xxhash64("segment").alias("number")
     results = matched.groupBy("segment").agg(F.min(F.struct(place, "runs")).alias("a"), F.max(F.struct(place, "runs")).alias("b"))
-    results = results.where("length(a.runs) > 0 or length(b.runs) > 0")
+    results = results.where("length(a.runs) > 0 or length(b.runs) > 0").select(number, "a", "b")
     is_first = (F.col("key") == F.col("a.col1.at_key")) & (F.col("start") == F.col("a.col1.at_start"))
     return (
-        found.join(results, "segment")
+        found.select(number, "key", "start").join(results, "number")
         .select("key", F.struct("start", F.when(is_first, F.col("a.runs")).otherwise(F.col("b.runs")).alias("runs")).alias("span"))
         .groupBy("key").agg(F.collect_list("span").alias("spans"))
     )

@@ -54,7 +54,8 @@ def apply_rules(pages: DataFrame, rules: DataFrame, url_column: str = "url", def
     host, path = host_and_path(F.col(url_column).cast("string"))
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("at", _reversed_host(F.col("host"))).withColumn("salt", F.hex(F.xxhash64("row.*")))
-    sample = rows.select("at", "salt").orderBy("salt", "at").limit(parts * SAMPLE_PER_PARTITION).collect()
+    # Chosen by another hash than the salt, or the ranges of a large host would all begin at low salts.
+    sample = rows.select("at", "salt").orderBy(F.xxhash64("salt", F.lit("sample")), "salt").limit(parts * SAMPLE_PER_PARTITION).collect()
     ordered = sorted((r["at"], r["salt"]) for r in sample)
     bounds = sorted({ordered[i * len(ordered) // parts] for i in range(1, parts)}) if ordered else []
 
