@@ -21,6 +21,7 @@ def configure(spark: SparkSession) -> SparkSession:
     value instead of failing the task.
     """
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checkpoint_dir(spark)
     return spark
 

@@ -23,6 +23,17 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements whose text is not page text.
 RAW_TEXT = {"script", "style"}
 
+# Elements whose end tag may be left out: what a start tag closes, and the elements that it doesn't reach beyond.
+IMPLIED_END = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dd": ({"dd", "dt"}, {"dl"}),
+    "dt": ({"dd", "dt"}, {"dl"}),
+    "tr": ({"tr", "td", "th"}, {"table", "thead", "tbody", "tfoot"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "p": ({"p"}, {"div", "li", "dd", "td", "th", "section", "article", "body", "button", "table"}),
+}
+
 _WS = re.compile(r"\s+")
 
 
@@ -74,7 +85,16 @@ class _Builder(HTMLParser):
         self.root = Node("#root", {}, None)
         self.cur = self.root
 
+    def close_implied(self, tag):
+        ended, bounds = IMPLIED_END.get(tag, ((), ()))
+        node = self.cur if ended else None
+        while node is not None and node.tag not in bounds:
+            if node.tag in ended:
+                self.cur = node.parent
+            node = node.parent
+
     def handle_starttag(self, tag, attrs):
+        self.close_implied(tag)
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
         if tag not in VOID:

@@ -21,6 +21,8 @@ from jobforge.functions.text import utrim
 from jobforge.functions.memo import reuse
 
 STRING_MAP = "map<string,string>"
+# Spark's reader would take single-quoted text for JSON.
+STRICT = {"allowSingleQuotes": "false"}
 
 
 # Lambdas below only touch their own arguments: a lambda that refers to an
@@ -32,8 +34,13 @@ def _kind(v: Column) -> Column:
 
 def parse_object(js: Column) -> Column:
     """struct<s: map, k: map> of a JSON object text; null when it is not an object."""
-    kinds = F.transform_values(F.from_json(js, "map<string,variant>"), lambda _k, v: _kind(v))
-    return F.struct(F.from_json(js, STRING_MAP).alias("s"), kinds.alias("k"))
+    kinds = F.transform_values(F.from_json(js, "map<string,variant>", STRICT), lambda _k, v: _kind(v))
+    return F.struct(_last_wins(F.from_json(js, STRING_MAP, STRICT)).alias("s"), _last_wins(kinds).alias("k"))
+
+
+def _last_wins(m: Column) -> Column:
+    """The map without repeated keys; the JSON reader keeps them all, whatever the session's policy is."""
+    return F.map_from_entries(F.map_entries(m))
 
 
 ITEM_TYPE = "array<struct<text:string,kind:string>>"
@@ -41,8 +48,8 @@ ITEM_TYPE = "array<struct<text:string,kind:string>>"
 
 def parse_array(js: Column) -> Column:
     """array<struct<text, kind>> of a JSON array text; null when it is not an array."""
-    texts = F.from_json(js, "array<string>")
-    kinds = F.transform(F.from_json(js, "array<variant>"), _kind)
+    texts = F.from_json(js, "array<string>", STRICT)
+    kinds = F.transform(F.from_json(js, "array<variant>", STRICT), _kind)
     return F.arrays_zip(texts, kinds).cast(ITEM_TYPE)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobforge.functions.jsonfields import is_truthy, pick_first, raw_text
+from jobforge.functions.jsonfields import is_number, is_present, pick_first, raw_text
 from jobforge import schema as S
 from jobforge.functions.memo import reuse
 
@@ -17,12 +17,12 @@ _HOST_LIKE = r"^[A-Za-z0-9.-]+\.[A-Za-z]{2,}/"
 def job_url_from(link: Column, ident: Column, prefix: str = S.A_JOB_URL_PREFIX) -> Column:
     """Board A posting URL from the picked link and id values (see ``pick_first``).
 
-    The link text is kept as is (untrimmed).  Empty-ish links (0, false, {})
-    fall through to the id, and the number 0 is no id; the URL is then
-    ``prefix + id + '.shtml'``.
+    The link text is kept as is (untrimmed), whatever kind of value it is.
+    Without a link the URL is ``prefix + id + '.shtml'``; the number 0 is no id.
     """
-    return (F.when(is_truthy(link), raw_text(link))
-            .when(is_truthy(ident), F.concat(F.lit(prefix), raw_text(ident), F.lit(".shtml"))))
+    zero = F.coalesce(is_number(ident) & (ident["text"].try_cast("double") == 0), F.lit(False))
+    return (F.when(is_present(link), raw_text(link))
+            .when(is_present(ident) & ~zero, F.concat(F.lit(prefix), raw_text(ident), F.lit(".shtml"))))
 
 
 def job_url_a(job: Column, url_keys=S.A_URL_KEYS, id_keys=S.A_ID_KEYS,

@@ -18,8 +18,6 @@ from jobforge.operators.store import JobStore, run_timestamp
 from jobforge.sources.tables import Tables
 
 BATCH_LIMIT = 200
-# Above this many updates the id join shuffles instead of broadcasting.
-BROADCAST_UPDATES = 100_000
 
 
 def is_eligible(job_url: Column, prefix: str = S.A_BACKFILL_PREFIX) -> Column:
@@ -62,11 +60,9 @@ def updates(found: DataFrame, run_ts: dt.datetime) -> DataFrame:
                     F.lit(run_ts).cast("timestamp").alias("updated_at")))
 
 
-def apply_updates(jobs: DataFrame, upd: DataFrame, limit: int = BATCH_LIMIT) -> DataFrame:
+def apply_updates(jobs: DataFrame, upd: DataFrame) -> DataFrame:
     """The store with skills and updated_at replaced for the updated ids."""
     u = upd.select("id", F.col("skills").alias("_skills"), F.col("updated_at").alias("_upd"))
-    if limit <= BROADCAST_UPDATES:
-        u = F.broadcast(u)
     joined = jobs.join(u, "id", "left")
     hit = F.col("_skills").isNotNull()
     return joined.select(*[
@@ -88,7 +84,7 @@ def run(spark: SparkSession, tables_dir: str, limit: int = BATCH_LIMIT, only_emp
     counts = summary_counts(found, "preview" if preview else "apply")
     if preview:
         return jobs, counts
-    snapshot = store.publish(apply_updates(jobs, updates(found, run_timestamp()), limit))
+    snapshot = store.publish(apply_updates(jobs, updates(found, run_timestamp())))
     return snapshot, counts
 
 

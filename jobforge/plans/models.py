@@ -41,14 +41,16 @@ def _trimmed(c: str):
     return F.coalesce(utrim(F.col(c)), F.lit(""))
 
 
-def salary_features(jobs: DataFrame) -> DataFrame:
+def salary_features(jobs: DataFrame, highest: float = UNSCALED_LIMIT) -> DataFrame:
     """id, label (log of the monthly salary, null when unknown or implausible) and the feature words.
 
+    Salaries above ``highest`` thousand a month are taken for unscaled yuan and don't teach the model.
+
     Feature words are prefixed by their field (``t:`` title word, ``s:`` skill,
     ``location=...``), so one hashed space holds them all.
     """
     known = ((F.col("salary_avg") > 0) & (F.col("salary_min") <= F.col("salary_max"))
-             & (F.col("salary_max") <= UNSCALED_LIMIT))
+             & (F.col("salary_max") <= highest))
     skills = F.coalesce(parse_skills_text(F.col("skills")), F.array().cast("array<string>"))
     words = F.concat(
         F.transform(text_tokens(F.col("title")), lambda w: F.concat(F.lit("t:"), w)),

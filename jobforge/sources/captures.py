@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from jobforge import schema as S
 
+END_MARK = "<end of body>"
+
 
 def _has_request_id() -> Column:
     return F.col("request_id").isNotNull() & (F.col("request_id") != "")
@@ -42,6 +44,12 @@ def decoded_text(body: Column, is_base64: Column) -> Column:
     return F.when(F.coalesce(is_base64, F.lit(False)), text).otherwise(body)
 
 
+def is_one_json_value(text: Column) -> Column:
+    """The parser stops behind the first value, so the text must be the whole of an array's first element."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == END_MARK, F.lit(False))
+
+
 def decode_bodies(responses: DataFrame) -> DataFrame:
     """Adds ``text`` and ``parsed`` (text is exactly one JSON value) to responses with a body.
 
@@ -49,4 +57,4 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
     """
     return (responses.filter(F.col("body").isNotNull())
             .withColumn("text", decoded_text(F.col("body"), F.col("is_base64")))
-            .withColumn("parsed", F.coalesce(F.try_parse_json(F.col("text")).isNotNull(), F.lit(False))))
+            .withColumn("parsed", is_one_json_value(F.col("text"))))
