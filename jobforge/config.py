@@ -56,6 +56,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def store_dir(spark: SparkSession) -> str:
+    """The folder of the jobs store: one lasting store under ``jobforge.store.dir``, else a new one for this run."""
+    root = spark.conf.get(_STORE_CONF, None)
+    return os.path.join(root, "jobs-store") if root else work_dir(spark, "jobs-store")
+
+
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
 

@@ -23,8 +23,13 @@ NUMBER_PATTERN = r"(?U)\d+(?:\.\d+)?"
 WIDE = T.DecimalType(38, 10)
 
 
+# Stands for numerals too long for the wide decimal; no money column can hold it either.
+TOO_LARGE = 10 ** 18
+
+
 def _num(text: Column) -> Column:
-    return F.translate(text, FULL_WIDTH_DIGITS, ASCII_DIGITS).try_cast(WIDE)
+    number = F.translate(text, FULL_WIDTH_DIGITS, ASCII_DIGITS).try_cast(WIDE)
+    return F.when(text.isNotNull(), F.coalesce(number, F.lit(TOO_LARGE).cast(WIDE)))
 
 
 @reuse
@@ -51,6 +56,11 @@ def parse_salary_exact(salary: Column) -> Column:
     ))
 
 
+def fits_money(value: Column) -> Column:
+    """Whether a decimal(10,2) column can hold the value (true for null)."""
+    return value.isNull() | value.try_cast(T.DecimalType(10, 2)).isNotNull()
+
+
 def to_money(value: Column) -> Column:
     """decimal(10,2) column value; unknown (null or not representable) -> 0."""
     return F.coalesce(value.try_cast(T.DecimalType(10, 2)), F.lit(0).cast(T.DecimalType(10, 2)))

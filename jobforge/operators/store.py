@@ -13,6 +13,7 @@ example an exported ``jobs.parquet``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,8 @@ class JobStore:
         path = self.log.new_attempt(version)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.JOBS.fields])
         keyed = typed.withColumn(BUCKET_COL, self.bucket(url_key(F.col("job_url"))))
-        (keyed.repartition(BUCKET_COL).write.mode("errorifexists")
+        # Small buckets share a task, a large one is spread over several.
+        (keyed.hint("rebalance", F.col(BUCKET_COL)).write.mode("errorifexists")
          .partitionBy(BUCKET_COL).parquet(path))
         written = {name.split("=", 1)[1]: folder for name, folder in self.log.subfolders(path).items()
                    if name.startswith(BUCKET_COL + "=")}
@@ -95,26 +97,52 @@ class JobStore:
         version = version if version is not None else self.current_version() + 1
         return self._write(snapshot, version, {}, 0)
 
+    def _affected(self, base: int, keys: DataFrame) -> tuple[DataFrame, dict[str, str], int | None]:
+        """What a write to ``keys`` (url_key) starts from: rows of their buckets, the other buckets, the largest id.
+
+        The set of touched buckets has at most ``buckets`` entries.  A seed has no buckets and is taken whole.
+        """
+        if base == 0:
+            return self.read_version(0), {}, None
+        manifest = self.log.manifest(base)
+        touched = {str(r[0]) for r in keys.select(self.bucket(F.col("url_key"))).distinct().collect()}
+        stored = self._read([f for k, f in manifest["buckets"].items() if k in touched])
+        return stored, {k: f for k, f in manifest["buckets"].items() if k not in touched}, manifest["max_id"]
+
     def upsert(self, batch: DataFrame, batch_order: list[str], run_ts: dt.datetime | None = None,
-               version: int | None = None, base: int | None = None) -> DataFrame:
+               version: int | None = None, base: int | None = None, settled_id: int | None = None) -> DataFrame:
         """Merge ``batch`` postings into version ``base`` (default: current) as ``version`` (default: next).
 
-        Only the buckets holding a batch key are read and rewritten; the set of
-        touched buckets has at most ``buckets`` entries.
+        Only the buckets holding a batch key are read and rewritten.  See
+        ``merge_winners`` for ``settled_id``.
         """
         base = self.current_version() if base is None else base
         version = base + 1 if version is None else version
-        run_ts = run_ts or run_timestamp()
-        if base == 0:
-            return self._write(merge_postings(self.read_version(0), batch, run_ts, batch_order), version, {}, 0)
-        manifest = self.log.manifest(base)
         winners = batch_winners(batch, batch_order).checkpoint(eager=True)
-        touched = {str(r[0]) for r in
-                   winners.select(self.bucket(F.col("url_key")).alias("b")).distinct().collect()}
-        stored = self._read([f for k, f in manifest["buckets"].items() if k in touched])
-        carried = {k: f for k, f in manifest["buckets"].items() if k not in touched}
-        merged = merge_winners(stored, winners, run_ts, manifest["max_id"])
-        return self._write(merged, version, carried, manifest["max_id"])
+        stored, carried, max_id = self._affected(base, winners)
+        merged = merge_winners(stored, winners, run_ts or run_timestamp(), max_id, settled_id)
+        return self._write(merged, version, carried, max_id or 0)
+
+    def set_columns(self, changes: DataFrame, columns: list[str]) -> DataFrame:
+        """Publish a version in which the rows of ``changes`` (by id) have new values in ``columns``.
+
+        ``changes`` also carries each row's ``job_url``, so that only the buckets holding a changed row are rewritten.
+        """
+        base = self.current_version()
+        new = changes.select("id", url_key(F.col("job_url")).alias("url_key"),
+                             F.struct(*columns).alias("_new")).checkpoint(eager=True)
+        stored, carried, max_id = self._affected(base, new)
+        joined = stored.join(new.drop("url_key"), "id", "left")
+        rows = joined.select(*[
+            F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in columns
+            else F.col(c) for c in S.JOBS_COLUMNS])
+        return self._write(rows, base + 1, carried, max_id or 0)
+
+    def write_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep a side output (counts, quarantined rows) of the current version beside the store."""
+        path = f"{self.root}/{name}/v={self.current_version():012d}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def last_per_key(batch: DataFrame, order: list[str]) -> DataFrame:
@@ -154,8 +182,13 @@ def merge_postings(store: DataFrame, batch: DataFrame, run_ts: dt.datetime,
     return merge_winners(store, batch_winners(batch, batch_order), run_ts)
 
 
-def merge_winners(store: DataFrame, b: DataFrame, run_ts: dt.datetime, max_id: int | None = None) -> DataFrame:
-    """Full outer join of stored rows and per-key batch winners (see ``merge_postings``)."""
+def merge_winners(store: DataFrame, b: DataFrame, run_ts: dt.datetime, max_id: int | None = None,
+                  settled_id: int | None = None) -> DataFrame:
+    """Full outer join of stored rows and per-key batch winners (see ``merge_postings``).
+
+    Rows with an id above ``settled_id`` were added by earlier parts of the same
+    batch, so their URL is still spelled as the last posting spells it.
+    """
     ts = F.lit(run_ts).cast("timestamp")
     ids = new_key_ids(store, b, max_id)
     b = b.join(ids.withColumnRenamed("id", "new_id"), "url_key", "left")
@@ -167,7 +200,8 @@ def merge_winners(store: DataFrame, b: DataFrame, run_ts: dt.datetime, max_id: i
     cols = [F.coalesce(F.col("s.id"), F.col("b.new_id")).alias("id")]
     for c in S.POSTING_COLUMNS:
         if c == "job_url":
-            cols.append(F.when(in_store, F.col("s.job_url")).otherwise(F.col("b.job_url")).alias(c))
+            keeps = in_store if settled_id is None else in_store & (~in_batch | (F.col("s.id") <= settled_id))
+            cols.append(F.when(keeps, F.col("s.job_url")).otherwise(F.col("b.job_url")).alias(c))
         else:
             cols.append(F.when(in_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
     cols += [

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforge import schema as S
-from jobforge.config import work_dir
+from jobforge.config import store_dir, work_dir
 from jobforge.operators import detail as D
 from jobforge.operators.store import JobStore, run_timestamp
 from jobforge.sources.tables import Tables
@@ -32,15 +32,16 @@ def is_empty_skills(skills: Column) -> Column:
     return F.coalesce(skills.isNull() | (s == "") | (s == "[]") | (F.lower(s) == "null"), F.lit(True))
 
 
-def candidates(jobs: DataFrame, limit: int = BATCH_LIMIT, only_empty: bool = True) -> DataFrame:
-    """The ``limit`` eligible rows with the smallest ids (top-k, no global sort)."""
+def candidates(jobs: DataFrame, limit: int | None = BATCH_LIMIT, only_empty: bool = True) -> DataFrame:
+    """The ``limit`` eligible rows with the smallest ids (top-k, no global sort); all of them without a limit."""
     rows = jobs.filter(is_eligible(F.col("job_url")))
     if only_empty:
         rows = rows.filter(is_empty_skills(F.col("skills")))
-    return rows.select("id", "job_url", "skills").orderBy("id").limit(limit)
+    rows = rows.select("id", "job_url", "skills")
+    return rows if limit is None else rows.orderBy("id").limit(limit)
 
 
-def descriptions(jobs: DataFrame, detail: DataFrame, limit: int = BATCH_LIMIT,
+def descriptions(jobs: DataFrame, detail: DataFrame, limit: int | None = BATCH_LIMIT,
                  only_empty: bool = True) -> DataFrame:
     """Each candidate with the description found on its latest detail page, and the outcome."""
     cand = candidates(jobs, limit, only_empty)
@@ -54,38 +55,26 @@ def descriptions(jobs: DataFrame, detail: DataFrame, limit: int = BATCH_LIMIT,
 
 
 def updates(found: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """(id, skills, updated_at) for candidates with a description: a one-element JSON array."""
+    """(id, job_url, skills, updated_at) for candidates with a description: a one-element JSON array."""
     return (found.filter(F.col("outcome") == "found")
-            .select("id", F.to_json(F.array(F.col("description"))).alias("skills"),
+            .select("id", "job_url", F.to_json(F.array(F.col("description"))).alias("skills"),
                     F.lit(run_ts).cast("timestamp").alias("updated_at")))
 
 
-def apply_updates(jobs: DataFrame, upd: DataFrame) -> DataFrame:
-    """The store with skills and updated_at replaced for the updated ids."""
-    u = upd.select("id", F.col("skills").alias("_skills"), F.col("updated_at").alias("_upd"))
-    joined = jobs.join(u, "id", "left")
-    hit = F.col("_skills").isNotNull()
-    return joined.select(*[
-        F.when(hit, F.col("_skills")).otherwise(F.col("skills")).alias("skills") if c == "skills"
-        else F.when(hit, F.col("_upd")).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at"
-        else F.col(c) for c in S.JOBS_COLUMNS])
-
-
-def run(spark: SparkSession, tables_dir: str, limit: int = BATCH_LIMIT, only_empty: bool = True,
+def run(spark: SparkSession, tables_dir: str, limit: int | None = BATCH_LIMIT, only_empty: bool = True,
         preview: bool = False, store_root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Backfill one batch: (new jobs snapshot, outcome counters).
 
     In preview mode nothing is written and the snapshot is the input store.
     """
     t = Tables(spark, tables_dir)
-    store = JobStore(spark, store_root or work_dir(spark, "jobs-store"), seed=t.jobs)
+    store = JobStore(spark, store_root or store_dir(spark), seed=t.jobs)
     jobs = store.current()
     found = descriptions(jobs, t.detail_pages, limit, only_empty).checkpoint(eager=True)
-    counts = summary_counts(found, "preview" if preview else "apply")
     if preview:
-        return jobs, counts
-    snapshot = store.publish(apply_updates(jobs, updates(found, run_timestamp())))
-    return snapshot, counts
+        return jobs, summary_counts(found, "preview")
+    snapshot = store.set_columns(updates(found, run_timestamp()), ["skills", "updated_at"])
+    return snapshot, store.write_report("backfill_counts", summary_counts(found, "apply"))
 
 
 def summary_counts(found: DataFrame, mode: str) -> DataFrame:
@@ -129,16 +118,17 @@ def backfill_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the found descriptions into a new store version; returns the rows changed."""
-    snapshot, _ = run(spark, tables_dir)
-    ids = backfill_descriptions(spark, tables_dir).filter(F.col("outcome") == "found").select("id")
-    return snapshot.join(ids, "id", "left_semi").select("id", "skills", "updated_at")
+    t = Tables(spark, tables_dir)
+    changed = updates(descriptions(t.jobs, t.detail_pages), run_timestamp()).checkpoint(eager=True)
+    snapshot = JobStore(spark, work_dir(spark, "jobs-store"), seed=t.jobs).set_columns(changed, ["skills", "updated_at"])
+    return snapshot.join(changed.select("id"), "id", "left_semi").select("id", "skills", "updated_at")
 
 
 def backfill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counters of one batch in apply mode and in preview mode."""
-    _, applied = run(spark, tables_dir)
-    _, preview = run(spark, tables_dir, preview=True)
-    return applied.unionByName(preview)
+    t = Tables(spark, tables_dir)
+    found = descriptions(t.jobs, t.detail_pages).checkpoint(eager=True)
+    return summary_counts(found, "apply").unionByName(summary_counts(found, "preview"))
 
 
 def backfill_skills_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobforge import schema as S
-from jobforge.config import work_dir
+from jobforge.config import store_dir, work_dir
 from jobforge.functions.jsonfields import clean_text, field, pick_first, raw_text
 from jobforge.functions.skills import SEPARATORS_A, skills_json, split_skills
 from jobforge.functions.urls import job_url_a
@@ -134,7 +134,6 @@ def hot_postings(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFr
     per_key = (p.withColumn("url_key", url_key(F.col("job_url")))
                .groupBy("url_key").agg(F.count_distinct("run_id").alias("runs"), F.count(F.lit(1)).alias("cards")))
     ranked = per_key.orderBy(F.desc("runs"), F.desc("cards"), F.asc("url_key")).limit(top)
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("runs"), F.desc("cards"), F.asc("url_key"))
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "url_key", "runs", "cards")
 
@@ -187,11 +186,13 @@ def ingest(spark: SparkSession, tables_dir: str, store_root: str | None = None)
     executor then recomputes from the checkpoint, not from the raw captures.
     """
     t = Tables(spark, tables_dir)
-    store = JobStore(spark, store_root or work_dir(spark, "jobs-store"), seed=t.jobs)
+    store = JobStore(spark, store_root or store_dir(spark), seed=t.jobs)
     kept = run_deduped_postings(t).checkpoint(eager=True)
     snapshot = upsert(store, kept, A_BATCH_ORDER)
     from jobforge.plans.quality import page_counts_a
-    return snapshot, page_counts_a(t, kept)
+    bad = C.decode_bodies(C.api_responses(t.captures)).filter(~F.col("parsed"))
+    store.write_report("quarantine", bad.select("run_id", "page_no", "seq", "url", "body", "is_base64"))
+    return snapshot, store.write_report("page_counts", page_counts_a(t, kept))
 
 
 def ingest_source_a(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +252,39 @@ def posting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("url_key", F.array_sort(F.filter(F.array(*changes), lambda x: x.isNotNull())).alias("changed"))
 
 
+# What a version of a posting consists of.
+DETAILS = ["title", "company", "salary", "salary_min", "salary_max", "salary_avg", "location", "experience",
+           "education", "industry", "job_type", "company_nature", "company_size", "skills", "company_logo"]
+
+
+def versions_of(postings: DataFrame) -> DataFrame:
+    """Every stretch of captures in which a posting's details stayed the same, per store key.
+
+    ``changed`` names the details that differ from the version before.  One
+    shuffle on the key serves both windows and the grouping between them.
+    """
+    p = postings.select(url_key(F.col("job_url")).alias("url_key"), *A_BATCH_ORDER, F.struct(*DETAILS).alias("now"))
+    in_order = Window.partitionBy("url_key").orderBy(*A_BATCH_ORDER)
+    p = p.withColumn("before", F.lag("now").over(in_order))
+    differing = F.array(*[F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(DETAILS)])
+    p = p.withColumn("changed", F.when(F.col("before").isNull(), F.array().cast("array<string>"))
+                     .otherwise(F.array_compact(differing)))
+    starts = F.col("before").isNull() | (F.size("changed") > 0)
+    p = p.withColumn("changed", F.when(starts, F.col("changed"))).drop("before")
+    p = p.withColumn("version", F.count("changed").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    v = p.groupBy("url_key", "version").agg(
+        F.min("captured_at").alias("valid_from"), F.count(F.lit(1)).alias("seen"), F.max("changed").alias("changed"),
+        F.first("now").alias("now"))
+    until = F.lead("valid_from").over(Window.partitionBy("url_key").orderBy("version"))
+    return v.select("url_key", "version", "valid_from", until.alias("valid_to"), "seen", "changed",
+                    *[F.col(f"now.{c}").alias(c) for c in DETAILS])
+
+
+def posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of each captured board A posting, which the store overwrites, with the time each was valid."""
+    return versions_of(postings_of(Tables(spark, tables_dir)))
+
+
 # Equivalent SQL (DuckDB dialect) over ``captures``: the board A search-API responses.
 API_RESPONSES_SQL = f"""
 SELECT DISTINCT run_id, page_no, seq, url FROM captures

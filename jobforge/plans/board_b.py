@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforge import schema as S
-from jobforge.config import work_dir
+from jobforge.config import store_dir
 from jobforge.functions.jsonfields import clean_text
 from jobforge.functions.salary import parse_salary_exact, to_money
 from jobforge.functions.skills import description_skills
@@ -84,7 +84,7 @@ def fill_skills(records: DataFrame, lib: K.SkillLibrary, keyword: str = KEYWORD)
                           .when(F.col("pool_size") > 0, "dictionary").otherwise("none"))
             .withColumn("skills", F.when(given, F.col("skills_list")).when(by_desc, F.col("_desc_skills"))
                         .otherwise(F.col("_sample")))
-            .drop("_desc_skills", "_sample", "entries", "items"))
+            .drop("_desc_skills", "_sample"))
 
 
 def finish(records: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -157,13 +157,13 @@ def ingest(spark: SparkSession, tables_dir: str, store_root: str | None = None,
     run_ts = run_timestamp()
     lib = K.library_row(K.load_library(t.skill_files))
     done = finished_cascade(t, None, lib, run_ts, keyword).checkpoint(eager=True)
-    store = JobStore(spark, store_root or work_dir(spark, "jobs-store"), seed=t.jobs)
+    store = JobStore(spark, store_root or store_dir(spark), seed=t.jobs)
     snapshot = upsert(store, done, B_BATCH_ORDER, run_ts)
     counts = done.groupBy(*PAGE).agg(F.count(F.lit(1)).alias("records"))
     page_counts = (pages_b(t).join(counts, PAGE, "left")
                    .select(F.lit(S.BOARD_B).alias("source"), *PAGE,
                            F.coalesce("records", F.lit(0)).cast("long").alias("records")))
-    return snapshot, page_counts
+    return snapshot, store.write_report("page_counts", page_counts)
 
 
 # Queries ----------------------------------------------------------------------------------------

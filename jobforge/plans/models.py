@@ -14,6 +14,8 @@ Both learners train on the whole store with distributed passes over the data
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
@@ -32,9 +34,9 @@ from jobforge.sources.tables import Tables
 HASH_FEATURES = 1 << 16
 SALARY_REG = 0.05
 SALARY_ITERATIONS = 50
+# Parts that held-out evaluation deals the postings to.
+FOLDS = 4
 CATEGORICAL = ["location", "experience", "education", "company_size"]
-# A stored tag longer than this is a description kept in the skills field, not a tag.
-MAX_TAG_LENGTH = 40
 
 
 def _trimmed(c: str):
@@ -60,7 +62,7 @@ def salary_features(jobs: DataFrame, highest: float = UNSCALED_LIMIT) -> DataFra
     return jobs.select(
         "id", "title", *[_trimmed(c).alias(c) for c in CATEGORICAL], words.alias("words"),
         F.when(known, F.log1p(F.col("salary_avg").cast("double"))).alias("label"),
-        (F.col("salary_avg") == 0).alias("unknown"),
+        (F.col("salary_avg") == 0).alias("unknown"), "salary_avg",
     )
 
 
@@ -96,20 +98,50 @@ def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_salary(model, targets).select("id", "title", *CATEGORICAL, "predicted_salary")
 
 
+def _with_fold(df: DataFrame, folds: int) -> DataFrame:
+    """Deals rows to ``folds`` parts by a hash of their id; checkpointed, as every part is read ``folds`` times."""
+    return df.withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(folds))).checkpoint(eager=True)
+
+
+def salary_model_eval(spark: SparkSession, tables_dir: str, folds: int = FOLDS) -> DataFrame:
+    """Median error of salaries predicted without their own posting, per location, beside that of a constant guess.
+
+    Errors are whole cents, so the exact medians keep a bounded number of distinct values.
+    """
+    rows = _with_fold(salary_features(Tables(spark, tables_dir).jobs_archive.filter("salary_avg > 0")), folds)
+    actual = F.col("salary_avg").cast("double")
+    parts = []
+    for fold in range(folds):
+        held_out, rest = rows.filter(F.col("fold") == fold), rows.filter((F.col("fold") != fold) & F.col("label").isNotNull())
+        if rest.isEmpty():
+            predicted = held_out.withColumn("predicted_salary", F.lit(None).cast("double"))
+        else:
+            predicted = predict_salary(fit_salary_model(rest), held_out)
+        parts.append(predicted.select("location", actual.alias("actual"), "predicted_salary"))
+    guess = rows.agg(F.median(actual)).scalar()
+    return (reduce(DataFrame.unionByName, parts).groupBy("location")
+            .agg(F.count(F.lit(1)).alias("postings"),
+                 F.median(F.round(F.abs(F.col("predicted_salary") - F.col("actual")), 2)).alias("median_error"),
+                 F.median(F.abs(F.col("actual") - guess)).alias("baseline_error")))
+
+
 # Skill tagging --------------------------------------------------------------------------------------
 
 def posting_texts(jobs: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """(id, tokens, tags, empty) per stored posting: words of its title and latest detail description."""
-    pages = D.latest_pages(detail_pages)
-    desc = (pages.select(url_key(F.col("job_url")).alias("uk"), "captured_at",
-                         D.html_description(F.col("html")).alias("description"))
-            .groupBy("uk").agg(F.max_by("description", "captured_at").alias("description")))
-    tags = F.array_distinct(F.filter(parse_skills_text(F.col("skills")),
-                                     lambda s: F.length(s) <= MAX_TAG_LENGTH))
-    j = jobs.select("id", url_key(F.col("job_url")).alias("uk"), "title", tags.alias("tags"),
+    """(id, tokens, tags, empty) per stored posting: words of its title and latest detail description.
+
+    A list whose one element is the text that the backfill takes from the posting's page holds no tags.
+    """
+    pages = D.with_descriptions(D.latest_pages(detail_pages))
+    texts = F.struct(F.col("html_description").alias("description"), D.backfill_text(pages).alias("backfilled"))
+    desc = (pages.select(url_key(F.col("job_url")).alias("uk"), "captured_at", texts.alias("texts"))
+            .groupBy("uk").agg(F.max_by("texts", "captured_at").alias("texts")).select("uk", "texts.*"))
+    j = jobs.select("id", url_key(F.col("job_url")).alias("uk"), "title",
+                    F.array_distinct(parse_skills_text(F.col("skills"))).alias("tags"),
                     is_empty_skills(F.col("skills")).alias("empty"))
+    is_text = F.coalesce((F.size("tags") == 1) & (F.get("tags", F.lit(0)) == F.col("backfilled")), F.lit(False))
     return (j.join(desc, "uk", "left")
-            .select("id", "tags", "empty",
+            .select("id", F.when(~is_text, F.col("tags")).alias("tags"), "empty",
                     text_tokens(F.concat_ws(" ", F.col("title"), F.col("description"))).alias("tokens")))
 
 
@@ -184,5 +216,29 @@ def skill_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_postings(targets, stats, words, pairs)
 
 
-__all__ = ["salary_model", "skill_tagger", "salary_features", "fit_salary_model", "predict_salary",
+def tagged_archive(archive: DataFrame) -> DataFrame:
+    """(id, tokens, tags) of archived postings with tags; a list holding just the description has none."""
+    tags = F.array_distinct(parse_skills_text(F.col("skills")))
+    is_text = F.coalesce((F.size("tags") == 1) & (F.get("tags", F.lit(0)) == utrim(F.col("description"))), F.lit(False))
+    return (archive.withColumn("tags", tags).filter((F.size("tags") > 0) & ~is_text)
+            .select("id", "tags", text_tokens(F.concat_ws(" ", F.col("title"), F.col("description"))).alias("tokens")))
+
+
+def skill_tagger_eval(spark: SparkSession, tables_dir: str, folds: int = FOLDS) -> DataFrame:
+    """Precision and recall per tag over archived postings, each tagged by a model that hasn't seen it."""
+    rows = _with_fold(tagged_archive(Tables(spark, tables_dir).jobs_archive), folds)
+    given = []
+    for fold in range(folds):
+        model = tag_weights(rows.filter(F.col("fold") != fold))
+        given.append(tag_postings(rows.filter(F.col("fold") == fold).select("id", "tokens"), *model))
+    listed = rows.select("id", F.explode("tags").alias("tag"), F.lit(1).alias("listed"), F.lit(0).alias("given"))
+    found = reduce(DataFrame.unionByName, given).select("id", F.explode("tags").alias("tag"), F.lit(0).alias("listed"),
+                                                        F.lit(1).alias("given"))
+    pairs = listed.unionByName(found).groupBy("id", "tag").agg(F.max("listed").alias("listed"), F.max("given").alias("given"))
+    per_tag = pairs.groupBy("tag").agg(F.sum("listed").alias("postings"), F.sum("given").alias("predicted"),
+                                       F.sum(F.col("listed") * F.col("given")).alias("hits")).filter("postings > 0")
+    return per_tag.select("*", F.try_divide("hits", "predicted").alias("precision"), (F.col("hits") / F.col("postings")).alias("recall"))
+
+
+__all__ = ["salary_model", "salary_model_eval", "skill_tagger_eval", "skill_tagger", "salary_features", "fit_salary_model", "predict_salary",
            "posting_texts", "tag_weights", "tag_postings"]

@@ -7,12 +7,12 @@ share of the rows does not pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforge.config import STORE_TIME_ZONE
 from jobforge.functions.skills import parse_skills_text
-from jobforge.functions.text import sql_trim, utrim
+from jobforge.functions.text import WS_CLASS, sql_trim, utrim
 from jobforge.operators.store import url_key
 from jobforge.sources.tables import Tables
 
@@ -176,6 +176,32 @@ def company_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.groupBy("company").agg(*aggs).select("company", "industry", "company_nature", "company_size", "postings")
 
 
+# Full-width forms of the visible ASCII characters, and the ASCII characters.
+FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
+HALF_WIDTH = "".join(chr(c) for c in range(0x21, 0x7F))
+# Legal forms at the end of a company name.
+LEGAL_SUFFIXES = r"股份有限公司|有限责任公司|有限公司|Co\.,Ltd\."
+
+
+def name_key(company: Column) -> Column:
+    """A company name in ASCII width, without white space and without its legal form."""
+    packed = F.regexp_replace(F.translate(company, FULL_WIDTH, HALF_WIDTH), r"(?U)" + WS_CLASS + "+", "")
+    return F.regexp_replace(packed, f"(?s)^(.+?)(?:{LEGAL_SUFFIXES})$", "$1")
+
+
+def company_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of one company name in the store and its archive, and the most frequent one to merge them into."""
+    t = Tables(spark, tables_dir)
+    names = t.jobs.select(_trimmed("company").alias("company")).unionByName(
+        t.jobs_archive.select(_trimmed("company").alias("company"))).filter(F.col("company") != "")
+    counted = names.groupBy("company").agg(F.count(F.lit(1)).alias("postings")).withColumn("key", name_key(F.col("company")))
+    merged = (counted.groupBy("key")
+              .agg(F.min_by("company", F.struct(-F.col("postings"), "company")).alias("merged_into"),
+                   F.count(F.lit(1)).alias("names"))
+              .filter("names >= 2"))
+    return counted.join(merged, "key").select("company", "merged_into", "postings")
+
+
 # Equivalent SQL (DuckDB dialect) over the ``jobs`` table, stating what each report returns.
 _LOC = f"coalesce({sql_trim('location')}, '')"
 

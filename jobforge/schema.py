@@ -72,6 +72,11 @@ JOBS = T.StructType(
         T.StructField("updated_at", T.TimestampType()),
     ]
 )
+_ARCHIVED = ["id", "title", "company", "salary", "salary_min", "salary_max", "salary_avg", "location", "experience",
+             "education", "company_size", "skills"]
+JOBS_ARCHIVE = T.StructType([JOBS[c] for c in _ARCHIVED]
+                            + [T.StructField("description", T.StringType()), JOBS["created_at"]])
+
 JOBS_COLUMNS = [f.name for f in JOBS.fields]
 
 # Store column limits: (columns, max characters).
@@ -88,6 +93,7 @@ TABLE_SCHEMAS = {
     "detail_pages": DETAIL_PAGES,
     "skill_files": SKILL_FILES,
     "search_terms": SEARCH_TERMS,
+    "jobs_archive": JOBS_ARCHIVE,
     "jobs": JOBS,
 }
 

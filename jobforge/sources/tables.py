@@ -50,5 +50,10 @@ class Tables:
     def jobs(self) -> DataFrame:
         return self._read("jobs")
 
+    @cached_property
+    def jobs_archive(self) -> DataFrame:
+        """Postings of earlier years, with their description."""
+        return self._read("jobs_archive")
+
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")

@@ -228,14 +228,13 @@ def test_json_walk_includes_every_depth(spark):
     assert out.count() == depth
 
 
-def test_large_dictionary_sampling_by_join(spark):
-    """Above the phrase limit phrases are joined, not shipped; draws stay distinct, in the pool, min(4, n) long."""
+def test_dictionary_sampling(spark):
+    """Draws are distinct, in the pool and min(4, n) long; other entries don't change them."""
     from jobforge.operators import skill_dict as K
     lib_rows = [(name, pos, f"{name}-{pos}") for name, n in (("java", 6), ("go", 3), ("python", 2))
                 for pos in range(n)]
     library = spark.createDataFrame(lib_rows, "name string, pos int, phrase string")
-    lib = K.library_row(library, max_phrases=0)
-    assert not lib.inline
+    lib = K.library_row(library)
     recs = spark.createDataFrame(
         [("r1", 1, "u1", "Java 开发"), ("r1", 1, "u2", "Go 后端"), ("r1", 2, "u3", "测试"), ("r2", 1, "u4", "python")],
         "run_id string, page_no int, job_url string, title string")
@@ -254,3 +253,8 @@ def test_large_dictionary_sampling_by_join(spark):
     assert sorted(got["u4"][2]) == ["python-0", "python-1"]
     again = {r["job_url"]: r["s"] for r in K.with_sample(m, lib, key, "s").collect()}
     assert again == {u: v[2] for u, v in got.items()}
+    grown = library.unionByName(spark.range(300_000).selectExpr(
+        "'zig' name", "cast(id as int) pos", "concat('zig-', id) phrase"))
+    lib = K.library_row(grown)
+    with_other = {r["job_url"]: r["s"] for r in K.with_sample(K.with_matches(recs, lib, ""), lib, key, "s").collect()}
+    assert {u: s for u, s in with_other.items() if u != "u3"} == {u: s for u, s in again.items() if u != "u3"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from jobforge.plans import backfill, board_a, board_b, detail_reports
+from jobforge.plans import backfill, board_a, board_b, detail_reports, upkeep
 
 from compare import assert_same
 
@@ -15,6 +15,7 @@ CASES = {
     "first_n_by_id": (backfill.first_n_by_id, backfill.FIRST_N_BY_ID_SQL),
     "detail_latest": (detail_reports.detail_latest, detail_reports.DETAIL_LATEST_SQL),
     "offline_postings": (detail_reports.offline_postings, detail_reports.OFFLINE_POSTINGS_SQL),
+    "stale_postings": (upkeep.stale_postings, upkeep.STALE_POSTINGS_SQL),
     "api_responses": (board_a.api_responses, board_a.API_RESPONSES_SQL),
     "blocked_pages": (board_b.blocked_pages, board_b.BLOCKED_PAGES_SQL),
 }
