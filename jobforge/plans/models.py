@@ -34,6 +34,9 @@ from jobforge.sources.tables import Tables
 HASH_FEATURES = 1 << 16
 SALARY_REG = 0.05
 SALARY_ITERATIONS = 50
+# Log odds a proposed tag needs.  Words of one text depend on each other, so naive Bayes overstates its odds: at 10,
+# held-out archived postings get tags of which more than half are right, and more than half of theirs are found.
+TAG_LOG_ODDS = 10.0
 # Parts that held-out evaluation deals the postings to.
 FOLDS = 4
 CATEGORICAL = ["location", "experience", "education", "company_size"]
@@ -213,7 +216,7 @@ def skill_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     labeled = texts.filter(F.size("tags") > 0)
     stats, words, pairs = tag_weights(labeled)
     targets = texts.filter("empty").select("id", "tokens")
-    return tag_postings(targets, stats, words, pairs)
+    return tag_postings(targets, stats, words, pairs, TAG_LOG_ODDS)
 
 
 def tagged_archive(archive: DataFrame) -> DataFrame:
@@ -230,7 +233,7 @@ def skill_tagger_eval(spark: SparkSession, tables_dir: str, folds: int = FOLDS)
     given = []
     for fold in range(folds):
         model = tag_weights(rows.filter(F.col("fold") != fold))
-        given.append(tag_postings(rows.filter(F.col("fold") == fold).select("id", "tokens"), *model))
+        given.append(tag_postings(rows.filter(F.col("fold") == fold).select("id", "tokens"), *model, TAG_LOG_ODDS))
     listed = rows.select("id", F.explode("tags").alias("tag"), F.lit(1).alias("listed"), F.lit(0).alias("given"))
     found = reduce(DataFrame.unionByName, given).select("id", F.explode("tags").alias("tag"), F.lit(0).alias("listed"),
                                                         F.lit(1).alias("given"))
