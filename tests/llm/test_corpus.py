@@ -57,8 +57,10 @@ def test_repeated_windows(docs):
         assert found[key]["text"] == " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
+@pytest.mark.parametrize("common", [suffixes.COMMON, 2])
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_strings(docs, keep_first):
+def test_repeated_strings(docs, keep_first, common, monkeypatch):
+    monkeypatch.setattr(suffixes, "COMMON", common)
     found, length = by_id(suffixes.drop_repeated_strings(docs, length=100, keep_first=keep_first).drop("kept").withColumn("row", F.lit("own"))), 100
     data = [(k, t.encode()) for k, t in source(docs)]
     count, seen = {}, set()
