@@ -10,12 +10,6 @@ order it reads which windows match an earlier place.
 
 Of equal segments the first and one later copy take part; all further copies
 share the later one's result, so a group of copies of any size costs two.
-
-A passage that very many texts embed in words of their own gives one anchor as
-many different segments.  Those are cut into shorter runs of windows, which
-meet by all the bytes that the windows of a run share: runs inside the passage
-become equal and those outside it unique.  Only runs over its edges still
-differ, and they are cut once more, to single windows.
 """
 
 from __future__ import annotations
@@ -33,8 +27,6 @@ from jobforge.llm.texts import PIECE_BYTES, byte_hashes, mixed, pieces, spread,
 GRAM = 64
 _PLACE_BITS = 21  # two ranks and a place fit one number
 CHUNK = 1_000_000
-COMMON = 2_000  # an anchor with more different segments has them cut to runs of these lengths, one after the other
-RUNS = (19, 1)
 
 
 def _slices(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
@@ -92,48 +84,6 @@ def segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             )
 
 
-def _runs_of_windows(text: bytes, start: int, n: int, length: int, width: int) -> tuple[np.ndarray, ...]:
-    """Hash of the shared bytes, hash of all bytes, start and number of windows for each run in a segment.
-
-    Runs are counted from the anchor, so equal windows come to the same run of their segments.
-    """
-    rolled = byte_hashes(np.frombuffer(text[start : start + n + length - 1], np.uint8))
-    at = np.arange(length - GRAM + 1)
-    anchor = int(np.argmin(mixed(rolled(at, at + GRAM)) >> np.uint64(24)))  # the same one in all windows of the segment
-    run = np.arange(anchor // width, (anchor - n + 1) // width - 1, -1)
-    first, last = anchor - (run + 1) * width + 1, anchor - run * width  # windows of the whole run, had the segment them all
-    begin, end = np.maximum(first, 0), np.minimum(last + 1, n)
-    content = mixed(rolled(begin, end + length - 1) ^ (end - begin).astype(np.uint64), 7)
-    return mixed(rolled(last, first + length), 11).view(np.int64), content.view(np.int64), begin + start, (end - begin).astype(np.int32)
-
-
-def cut_common(rows: DataFrame, found: DataFrame, length: int) -> DataFrame:
-    """``found`` segments, with those of anchors in very many surroundings cut to shorter runs of windows."""
-
-    def cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, key, asked in zip(batch["text"], batch["key"], batch["asked"], strict=True):
-                text = (text.as_py() or "").encode()
-                held = [_runs_of_windows(text, a["start"], a["n"], length, width) for a in asked.as_py() if a["start"] + a["n"] + length - 1 <= len(text)]
-                if held:
-                    anchor, segment, start, n = (np.concatenate(x) for x in zip(*held, strict=True))
-                    columns = [pa.array(x) for x in (anchor, segment, np.full(len(start), key.as_py()), start, n)]
-                    yield pa.RecordBatch.from_arrays(columns, ["anchor", "segment", "key", "start", "n"])
-
-    for width in RUNS:
-        many = found.groupBy("anchor").agg(F.count("n").alias("all")).where(F.col("all") > COMMON)
-        kinds = found.join(many, "anchor", "left_semi").groupBy("anchor", "segment").agg(F.lit(1).alias("one"))
-        common = kinds.groupBy("anchor").agg(F.count("one").alias("kinds")).where(F.col("kinds") > COMMON).select("anchor").checkpoint()
-        if common.isEmpty():
-            break
-        asked = found.join(common, "anchor", "left_semi").groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("asked"))
-        runs = rows.join(asked, "key").select("key", "text", "asked").mapInArrow(
-            lambda batches, width=width: cut(batches, width), "anchor long, segment long, key long, start long, n int"
-        )
-        found = found.join(common, "anchor", "left_anti").unionByName(runs).checkpoint()
-    return found
-
-
 def sorted_suffixes(data: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """``places`` in the order of the ``length`` bytes there, and a number for each different string.
 
@@ -224,7 +174,6 @@ def repeated_strings(rows: DataFrame, length: int, keep_first: bool) -> DataFram
     found = rows.select("key", "text").mapInArrow(
         lambda batches: segments(batches, length), "anchor long, segment long, key long, start long, n int"
     ).checkpoint()
-    found = cut_common(rows, found, length)
     place = F.struct("key", "start", "n")
     kinds = found.groupBy("anchor", "segment").agg(F.count("n").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last"))
     common = found.groupBy("anchor").agg(F.count("n").alias("all")).where("all > 1").select("anchor")
