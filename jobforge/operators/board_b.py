@@ -93,6 +93,14 @@ def state_postings(pages: DataFrame) -> DataFrame:
     return project_objects(state_objects(pages), PAGE).filter("valid")
 
 
+def state_urls(pages: DataFrame) -> DataFrame:
+    """Page and URL of all valid records of the states, with no other field probed."""
+    objs = state_objects(pages).select(*PAGE, with_children(parse_object(F.col("obj")), CHILD_OBJECTS).alias("_o"))
+    urls = objs.select(*PAGE, pick_first(F.col("_o"), S.B_KEYS["job_url"]).alias("_url"))
+    urls = fence(urls.select(*PAGE, clean_text(F.col("_url")).alias("job_url")))
+    return urls.filter(F.lower(F.col("job_url")).contains(S.B_HOST_TOKEN))
+
+
 def first_per_page_url(records: DataFrame) -> DataFrame:
     """First record per (page, exact job_url) by ``rank``."""
     return first_per_key(records, PAGE + ["job_url"], ["rank"])

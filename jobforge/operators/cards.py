@@ -40,6 +40,16 @@ def with_card_objects(cards: DataFrame) -> DataFrame:
             .drop("_card"))
 
 
+def posting_urls_a(cards: DataFrame) -> DataFrame:
+    """Place, crawl time and posting URL of the cards that ``project_postings_a`` keeps, with no other field probed."""
+    keep = ["run_id", "page_no", "seq", "ord", "captured_at"]
+    job = child(parse_object(F.col("card")), "job")
+    df = cards.select(*keep, job.alias("j"))
+    df = df.select(*keep, pick_first(F.col("j"), S.A_URL_KEYS).alias("_link"), pick_first(F.col("j"), S.A_ID_KEYS).alias("_ident"))
+    df = fence(df.select(*keep, job_url_from(F.col("_link"), F.col("_ident")).alias("job_url")))
+    return df.filter(F.col("job_url") != "").withColumn("crawl_date", F.date_trunc("second", F.col("captured_at")))
+
+
 def project_postings_a(cards: DataFrame) -> DataFrame:
     """The 18-field posting record of every card that yields a posting URL.
 

@@ -13,7 +13,7 @@ from jobforge.functions.jsonfields import clean_text, field, pick_first, raw_tex
 from jobforge.functions.skills import SEPARATORS_A, skills_json, split_skills
 from jobforge.functions.urls import job_url_a
 from jobforge.functions.salary import parse_salary
-from jobforge.operators.cards import POSTINGS_A_COLUMNS, explode_cards, project_postings_a, with_card_objects
+from jobforge.operators.cards import POSTINGS_A_COLUMNS, explode_cards, posting_urls_a, project_postings_a, with_card_objects
 from jobforge.operators.dedupe import first_per_key
 from jobforge.operators.store import JobStore, batch_winners, merge_postings, new_key_ids, upsert, url_key
 from jobforge.sources import captures as C
@@ -34,6 +34,11 @@ def postings_of(t: Tables) -> DataFrame:
     return project_postings_a(cards_of(t))
 
 
+def urls_of(t: Tables) -> DataFrame:
+    """Where and when each board A posting URL was captured, for jobs that need no other field."""
+    return posting_urls_a(cards_of(t))
+
+
 def run_kept(postings: DataFrame) -> DataFrame:
     """The first posting per (run_id, exact job_url) in page order, with its count ``n``."""
     return first_per_key(postings, ["run_id", "job_url"], A_RUN_ORDER, count_col="n")
@@ -101,8 +106,7 @@ def postings_a(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First posting per exact URL within each run."""
-    p = postings_of(Tables(spark, tables_dir)).select("run_id", "job_url", *A_RUN_ORDER)
-    return run_kept(p).select("run_id", "job_url", "page_no", "seq", "ord", "n")
+    return run_kept_keys(Tables(spark, tables_dir)).select("run_id", "job_url", "page_no", "seq", "ord", "n")
 
 
 def distinct_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +126,7 @@ def skills_json_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured posting URL keys not yet in the store, with counts and first crawl time."""
     t = Tables(spark, tables_dir)
-    p = postings_of(t).filter(F.col("job_url") != "").withColumn("url_key", url_key(F.col("job_url")))
+    p = urls_of(t).withColumn("url_key", url_key(F.col("job_url")))
     stored = t.jobs.select(url_key(F.col("job_url")).alias("url_key"))
     return (p.groupBy("url_key").agg(F.count(F.lit(1)).alias("n"), F.min("crawl_date").alias("first_seen"))
             .join(stored, "url_key", "left_anti"))
@@ -130,7 +134,7 @@ def new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_postings(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` posting keys captured by the most crawl runs."""
-    p = postings_of(Tables(spark, tables_dir)).filter(F.col("job_url") != "")
+    p = urls_of(Tables(spark, tables_dir))
     per_key = (p.withColumn("url_key", url_key(F.col("job_url")))
                .groupBy("url_key").agg(F.count_distinct("run_id").alias("runs"), F.count(F.lit(1)).alias("cards")))
     ranked = per_key.orderBy(F.desc("runs"), F.desc("cards"), F.asc("url_key")).limit(top)
@@ -142,7 +146,7 @@ def url_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store keys spelled in several ways (case, trailing spaces) by store and captures."""
     t = Tables(spark, tables_dir)
     stored = t.jobs.select("job_url", F.lit(True).alias("stored"))
-    captured = postings_of(t).filter(F.col("job_url") != "").select("job_url", F.lit(False).alias("stored"))
+    captured = urls_of(t).select("job_url", F.lit(False).alias("stored"))
     spell = stored.unionByName(captured).withColumn("url_key", url_key(F.col("job_url")))
     return (spell.groupBy("url_key")
             .agg(F.array_sort(F.collect_set("job_url")).alias("spellings"), F.max("stored").alias("in_store"))
@@ -152,7 +156,7 @@ def url_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jobs_assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fresh ids for captured posting keys the store does not hold yet."""
     t = Tables(spark, tables_dir)
-    keys = postings_of(t).filter(F.col("job_url") != "").select(url_key(F.col("job_url")).alias("url_key"))
+    keys = urls_of(t).select(url_key(F.col("job_url")).alias("url_key"))
     return new_key_ids(t.jobs, keys).select("url_key", "id", F.lit("active").alias("status"))
 
 
@@ -175,7 +179,7 @@ def run_deduped_postings(t: Tables) -> DataFrame:
 
 def run_kept_keys(t: Tables) -> DataFrame:
     """(run_id, job_url, page_no, seq, ord, n) of the postings kept by the run dedupe, without their payload."""
-    return run_kept(postings_of(t).select("run_id", "job_url", *A_RUN_ORDER))
+    return run_kept(urls_of(t).select("run_id", "job_url", *A_RUN_ORDER))
 
 
 def ingest(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -40,10 +40,6 @@ def _pages(t: Tables) -> DataFrame:
     return B.distinct_pages(t.search_pages)
 
 
-def _open_pages(t: Tables) -> DataFrame:
-    return _pages(t).filter(~B.is_blocked(F.col("html")))
-
-
 def _responses(t: Tables) -> DataFrame:
     return C.decode_bodies(C.relevant_responses(t.captures))
 
@@ -118,13 +114,18 @@ def run_first(records: DataFrame) -> DataFrame:
 
 def finished_postings(t: Tables, run_ts: dt.datetime | None = None) -> DataFrame:
     """Embedded-state records kept run-wide and finished for the store."""
-    recs = B.state_records(_open_pages(t)).withColumn("_prio", F.lit(0))
+    recs = B.state_records(_pages(t)).withColumn("_prio", F.lit(0))
     kept = run_first(recs)
     lib = K.library_row(K.load_library(t.skill_files))
     done = fill_skills(enrich(kept, t.detail_pages), lib)
     return finish(done, run_ts or run_timestamp())
 
 
+def run_first_pages(t: Tables) -> DataFrame:
+    """The page that each posting URL of the states first appears on in its run: one row per finished posting."""
+    return B.state_urls(_pages(t)).groupBy("run_id", "job_url").agg(F.min("page_no").alias("page_no"))
+
+
 def cascade_records(t: Tables, pages: DataFrame | None = None) -> DataFrame:
     """Records of every open page from its first extractor with at least one record.
 
