@@ -53,8 +53,10 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts, compression ratio and verdict of every document."""
-    return quality.judge(_documents(spark, tables_dir)).drop("text")
+    """Counts, compression ratio and verdict of every document, by the ratios of those labelled clean."""
+    documents = _documents(spark, tables_dir)
+    bands, chunk_band = quality.fit_bands(documents, clean_documents(spark, tables_dir))
+    return quality.judge(documents, bands=bands, chunk_band=chunk_band).drop("text")
 
 
 def string_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +77,11 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain"))
 
 
+def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the documents labelled clean."""
+    return labelled_domains(spark.read.parquet(f"{tables_dir}/labels.parquet")).where("domain = 'clean'").select("doc_id")
+
+
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to take each document so that the domains' tokens meet their targets."""
     documents = _documents(spark, tables_dir)

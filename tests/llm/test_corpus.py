@@ -173,6 +173,18 @@ def test_quality(spark):
     assert found[2]["n_repeat_words"] == 800 and found[3]["text"] is None
 
 
+def test_quality_limits_fitted_to_good_texts(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(3000)]
+    prose = [(n, " ".join(rng.choices(words, k=rng.randint(150, 900)))) for n in range(600)]
+    tables = [(n, " | ".join(str(rng.randint(100, 999)) for _ in range(rng.randint(150, 700)))) for n in range(600, 700)]  # made up: no prose
+    docs = spark.createDataFrame(prose + tables, "doc_id long, text string")
+    bands, chunk_band = quality.fit_bands(docs, docs.where("doc_id < 300").select("doc_id"))
+    kept = {r["doc_id"] for r in quality.judge(docs, bands=bands, chunk_band=chunk_band).where("kept").collect()}
+    assert len(kept & set(range(300, 600))) > 280 and not kept & set(range(600, 700))
+    assert quality.fit_bands(docs, docs.where("doc_id < 20").select("doc_id")) == (quality.BANDS, quality.CHUNK_BAND)
+
+
 def test_mixture(spark):
     rng = random.Random(2)
     own = {"clean": ["sun", "sea", "tree"], "toxic": ["bad1", "bad2"]}  # made-up stand-ins for abuse
