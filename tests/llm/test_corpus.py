@@ -1,5 +1,6 @@
 """Corpus operators against plain Python versions, over small rows with nulls, empty texts, ties and copies."""
 
+import base64
 import hashlib
 import random
 import re
@@ -173,6 +174,14 @@ def test_quality(spark):
     assert found[2]["n_repeat_words"] == 800 and found[3]["text"] is None
 
 
+def test_quality_of_the_end_of_a_text(spark):
+    rng = random.Random(6)
+    prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(900))[:4096]
+    encoded = base64.encodebytes(rng.randbytes(3000)).decode()[:3990]  # made up: random bytes
+    found = quality.judge(spark.createDataFrame([(1, prose + encoded), (2, prose + prose[::-1][:3990]), (3, prose)], "doc_id long, text string"))
+    assert {r["doc_id"]: (r["n_chunks"], r["n_bad_chunks"], r["kept"]) for r in found.collect()} == {1: (2, 1, False), 2: (2, 0, True), 3: (1, 0, True)}
+
+
 def test_quality_limits_fitted_to_good_texts(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(3000)]
