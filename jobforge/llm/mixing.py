@@ -2,18 +2,20 @@
 
 A classifier fitted on labelled documents gives every document a posterior
 over domains, so a document belongs to several domains in part.  Projected
-gradient steps then find nonnegative rates for the documents whose expected
-tokens per domain come nearest to the targets.  All of it is expressions and
-aggregates; the driver sees word statistics of bounded size and one number
-per domain and step.
+gradient steps, scaled by how much the domains overlap, then find nonnegative
+rates for the documents whose expected tokens per domain meet the targets.  All
+of it is expressions and aggregates; the driver sees word statistics of bounded
+size and a few numbers per pair of domains and step.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import warnings
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from jobforge.llm.texts import WHITE_SPACE, order_key
 BUCKETS = 1 << 15
 # Smaller log odds than this are chance or topic, and long texts have many of them.
 TELLING = 0.5
+# How little missing a target counts against rates far from 1: targets out of reach don't put all weight on a few documents.
+SLACK = 1e-6
 
 
 class DomainModel(NamedTuple):
@@ -100,7 +104,7 @@ def score_domains(docs: DataFrame, model: DomainModel, text_column: str = "text"
 
 def fit_rates(
     scored: DataFrame, domains: list[str], targets: dict[str, float], total_tokens: float | None = None,
-    max_steps: int = 30, tolerance: float = 0.01,
+    max_steps: int = 100, tolerance: float = 1e-3,
 ) -> DataFrame:
     """Every row of ``scored`` with ``rate``, the expected number of times to take it.
 
@@ -108,31 +112,69 @@ def fit_rates(
     domain without one gets none.  The mixture has ``total_tokens`` tokens, or
     as many as the input.  Rates start at 1 and move only along the posteriors,
     so documents that look alike get like rates, and a hot source can't take
-    over.  Errors count relative to what a domain has; with that scaling a
-    step of size one never overshoots.  Steps end when every domain is within
-    ``tolerance`` of its target, or when they no longer help, as when a domain
-    with a target has no documents.
+    over; of all rates that meet the targets, these are the nearest to 1.
+
+    Each step is scaled by the domains' Gram matrix over the documents still
+    taken, and halved if it overshoots.  Steps end when every domain is within
+    ``tolerance`` of its target, as a share of that target (of all tokens for a
+    domain without one).  A warning names the domains that miss theirs, as when
+    a domain with a target has no documents.
     """
     checkpoint_dir(scored.sparkSession)
     scored = scored.checkpoint()
-    weight = sum(targets.get(d, 0.0) for d in domains) or 1.0
-    share = [F.get("posteriors", F.lit(i)) for i in range(len(domains))]
-    rate = F.lit(1.0)
-    have: list[float] = []
-    before = math.inf
-    for step in range(max_steps + 1):
-        sums = [F.sum(rate * F.col("n_tokens") * p) for p in share]
-        now = [x or 0.0 for x in scored.agg(*sums).first()] if sums else []
-        have = have or now
-        total = total_tokens if total_tokens is not None else sum(have)
-        errors = [(x - total * targets.get(d, 0.0) / weight) / h if h else 0.0 for d, x, h in zip(domains, now, have, strict=True)]
-        worst = max(map(abs, errors), default=0.0)
-        loss = sum(e * e * h for e, h in zip(errors, have, strict=True))
-        if worst <= tolerance or loss >= before * (1 - 1e-6) or step == max_steps:
+    if not domains:
+        return scored.withColumn("rate", F.lit(1.0))
+    n = len(domains)
+    share = [F.get("posteriors", F.lit(i)) for i in range(n)]
+    pairs = [(i, j) for i in range(n) for j in range(i, n)]
+
+    def rate_at(pull: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), sum((p * F.lit(float(x)) for p, x in zip(share, pull, strict=True)), F.lit(1.0)))
+
+    def measure(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Tokens per domain, the Gram matrix of the documents taken, and the squared rates per token."""
+        rows = scored.select("n_tokens", "posteriors", rate_at(pull).alias("rate"))
+        taken = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        sums = [F.sum(F.col("rate") * F.col("n_tokens") * p) for p in share]
+        sums += [F.sum(taken * share[i] * share[j]) for i, j in pairs]
+        found = [x or 0.0 for x in rows.agg(*sums, F.sum(F.col("n_tokens") * F.col("rate") * F.col("rate"))).first()]
+        gram = np.zeros((n, n))
+        for (i, j), x in zip(pairs, found[n:-1], strict=True):
+            gram[i, j] = gram[j, i] = x
+        return np.array(found[:n]), gram, found[-1]
+
+    pull = np.zeros(n)
+    now, gram, squares = measure(pull)
+    total = float(total_tokens if total_tokens is not None else now.sum())
+    weights = np.array([targets.get(d, 0.0) for d in domains])
+    wanted = total * weights / (weights.sum() or 1.0)
+    unit = np.where(wanted > 0, wanted, total)
+    if not now.any() or not total:
+        return scored.withColumn("rate", F.lit(1.0 if total else 0.0))
+
+    def cost(pull: np.ndarray, squares: float) -> float:
+        return squares / 2 - wanted @ pull + SLACK / 2 * unit @ pull**2
+
+    step = None
+    for _ in range(max_steps):
+        if (abs(now - wanted) <= tolerance * unit).all():
             break
-        before = loss
-        rate = F.greatest(F.lit(0.0), rate - sum((p * F.lit(e) for p, e in zip(share, errors, strict=True)), F.lit(0.0)))
-    return scored.withColumn("rate", rate)
+        if step is None:
+            slope = now - wanted + SLACK * unit * pull
+            step = -np.linalg.solve(gram + np.diag(SLACK * unit), slope)
+            gain = -slope @ step
+            if gain <= 1e-12 * total:  # as near as the documents allow
+                break
+        there = measure(pull + step)
+        if cost(pull + step, there[2]) > cost(pull, squares) - 1e-4 * gain:
+            step, gain = step / 2, gain / 2
+            continue
+        pull, step = pull + step, None
+        now, gram, squares = there
+    missed = [f"{d} has {x / total:.4%} of the tokens, not {w / total:.4%}" for d, x, w, u in zip(domains, now, wanted, unit, strict=True) if abs(x - w) > tolerance * u]
+    if missed:
+        warnings.warn("targets missed: " + "; ".join(missed), stacklevel=2)
+    return scored.withColumn("rate", rate_at(pull))
 
 
 def with_copies(mixed: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import warnings
 
 import numpy as np
 import pytest
@@ -213,6 +214,20 @@ def test_mixture(spark):
     assert nothing.count() == 0
 
 
+def test_mixture_meets_a_small_target_of_a_large_domain(spark):
+    rng = np.random.default_rng(4)
+    toxic = np.where(np.arange(900) % 3 == 0, rng.uniform(0.7, 1, 900), rng.uniform(0, 0.1, 900))
+    rows = [(n, int(rng.integers(50, 500)), [float(1 - p), float(p)]) for n, p in enumerate(toxic)]
+    scored = spark.createDataFrame(rows, "doc_id long, n_tokens long, posteriors array<double>")
+    with warnings.catch_warnings(record=True) as said:
+        rated = mixing.fit_rates(scored, ["clean", "toxic"], {"clean": 99, "toxic": 1}).collect()
+    assert not [w for w in said if "targets missed" in str(w.message)]
+    got = sum(r["rate"] * r["n_tokens"] * np.array(r["posteriors"]) for r in rated) / sum(r["n_tokens"] for r in rated)
+    assert np.allclose(got, [0.99, 0.01], rtol=2e-3) and min(r["rate"] for r in rated) >= 0
+    with pytest.warns(UserWarning, match="none has 0.0000% of the tokens, not 50.0000%"):
+        mixing.fit_rates(scored.withColumn("posteriors", F.array(F.lit(1.0), F.lit(0.0))), ["clean", "none"], {"clean": 1, "none": 1})
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block"), ("b.a.com", "/", "allow"), ("net", "/", "allow"), ("net", "/", "block"), (None, "/", "block")]
     urls = ["http://com/", "https://B.a.com/x/1?q", "http://c.a.com/x/", "http://aa.com/x/", "http://z.net", "http://z.net/", "nothing", None, "http://org/#:"] * 3
