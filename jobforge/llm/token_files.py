@@ -8,30 +8,50 @@ every block where it begins and which document is open there.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobforge.config import checkpoint_dir
 
 BLOCKS_PER_GROUP = 1024
+# About how much of the files one task reads.
+TASK_BYTES = 1 << 26
+
+
+def file_at(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path as Spark names it, and the path in there."""
+    return FileSystem.from_uri(quote(path, safe="/:@"))
 
 
 def read_blocks(spark: SparkSession, path: str, block_bytes: int = 1 << 21) -> DataFrame:
     """``file``, ``block`` and ``tokens`` (bytes) of the token files at ``path``.
 
     ``block_bytes`` must be a multiple of the size of a token.  An empty file has one empty block.
+    Files are listed without their content; then each task reads only its own byte ranges, so files
+    can have any size.  The executors must reach ``path`` through a file system that Arrow knows.
     """
-    files = spark.read.format("binaryFile").load(path)
-    last = F.greatest(F.lit(0), F.floor((F.col("length") - 1) / block_bytes)).cast("int")
-    blocks = files.select("path", "content", F.explode(F.sequence(F.lit(0), last)).alias("block"))
-    return blocks.select(
-        F.col("path").alias("file"), F.col("block").cast("long").alias("block"),
-        F.substring("content", F.col("block") * block_bytes + 1, F.lit(block_bytes)).alias("tokens"),
-    )
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    n_bytes = files.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / TASK_BYTES))
+    last = F.greatest(F.lit(0), F.floor((F.col("length") - 1) / block_bytes)).cast("long")
+    ranges = files.select(F.col("path").alias("file"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                system, name = file_at(batch["file"][i].as_py())
+                with system.open_input_file(name) as file:
+                    tokens = file.read_at(block_bytes, batch["block"][i].as_py() * block_bytes)
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, pa.array([tokens], pa.binary())], ["file", "block", "tokens"])
+
+    return ranges.repartition(n_tasks, "file", "block").mapInArrow(read, "file string, block long, tokens binary")
 
 
 def count_tokens(blocks: DataFrame, end_id: int, token_type: str = "<u2") -> DataFrame:

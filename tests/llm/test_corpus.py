@@ -254,6 +254,17 @@ def test_token_files(spark, tmp_path, monkeypatch):
     assert {(r["file"].rpartition("/")[2], *r[1:]) for r in found} == expected and len(found) == len(expected)
 
 
+def test_token_files_are_never_read_whole(spark, tmp_path):
+    np.array([5, 6, 0] * 1000, "<u2").tofile(tmp_path / "a b%20c")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)  # larger contents are refused, as those over 2 GB always are
+    try:
+        blocks = token_files.read_blocks(spark, str(tmp_path), 64)
+        assert blocks.count() == 94 and blocks.rdd.getNumPartitions() > 1
+        assert token_files.count_tokens(blocks, end_id=0).where("n_tokens = 2").count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_revisits(spark):
     rows = [  # made-up captures: id, URL, time, status, headers, body
         (1, "http://www.A.com/x#y", "2026-01-01 00:00:00", 200, {"ETag": '"1"', "Content-Type": "t"}, "one"),
