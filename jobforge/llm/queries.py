@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobforge.llm import contamination, lines, mixing, quality, simhash, substrings, suffixes, url_rules
+from jobforge.llm import contamination, lines, mixing, quality, simhash, substrings, suffixes, toxicity, url_rules
 
 # Tokens that the training mixture should have from each domain.
 TARGETS = {"clean": 0.95, "poor": 0.04, "toxic": 0.01}
@@ -95,3 +95,12 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.apply_rules(pages, rules).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of all, told by their ids, is kept from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
+    documents = _documents(spark, tables_dir)
+    scored = toxicity.score(documents, toxicity.fit(documents, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
