@@ -2,22 +2,30 @@
 
 The walk the extractors rely on pops a value from a stack, emits it when it is
 an object and pushes its values (object) or elements (array) in order.  So an
-object precedes its descendants and later siblings come first.  Each node gets
-a path of negated child positions; sorting paths ascending reproduces the walk
-(shorter prefixes first, larger positions first).
+object precedes its descendants and later siblings come first.
 
-The flatten runs level by level with ``posexplode``: depth is data dependent,
-so each level is checkpointed and the loop stops at the first empty level.
+Spark's JSON functions see one level at a time, and the depth depends on the
+data.  So a document is scanned once in Python: a stack of open brackets finds
+where every object begins and ends, and the rows are slices of the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jobforge.functions.jsonfields import object_items, parse_array, parse_object
 from jobforge.functions.text import json_string_literal
 
+# Strings and punctuation; numbers and literals lie between them.
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\]:,]', re.DOTALL)
+CHUNK_CHARS = 8_000_000
+
 
 def object_text(obj: Column) -> Column:
     """Compact JSON text of a parsed object (key order and number spelling kept)."""
@@ -29,36 +37,67 @@ def object_text(obj: Column) -> Column:
     return F.when(obj.isNotNull(), F.concat(F.lit("{"), F.array_join(entry, ","), F.lit("}")))
 
 
-def _children(text: Column, kind: Column) -> Column:
-    """array<struct<text, kind>> of an object's values or an array's elements."""
-    return F.when(kind == "{", object_items(parse_object(text))).when(kind == "[", parse_array(text))
+def nested_objects(text: str) -> Iterator[str]:
+    """The text of every object in a valid JSON document, in walk order.
+
+    Of a repeated key only the last value counts, in the place of the first.
+    """
+    held: dict = {}  # what the innermost open bracket holds: brackets by key or position, None for any other value
+    outer, key, named = [], 0, False  # ``named``: the next string is a key
+    for token in _TOKEN.finditer(text):
+        mark, at = token[0], token.start()
+        if mark in ("{", "["):
+            inner: dict = {}
+            held[key] = node = [at if mark == "{" else None, 0, inner]
+            outer.append((held, key, node))
+            held, key, named = inner, 0, mark == "{"
+        elif mark in ("}", "]"):
+            held, key, node = outer.pop()
+            node[1] = at + 1
+            named = False
+        elif mark == ",":
+            named = bool(outer) and outer[-1][2][0] is not None
+            key = key if named else key + 1
+        elif mark != ":" and named:
+            key, named = json.loads(mark) if "\\" in mark else mark[1:-1], False
+            held[key] = None
+    stack = list(held.values())
+    while stack:
+        node = stack.pop()
+        if node:
+            begin, end, inner = node
+            if begin is not None:
+                yield text[begin:end]
+            stack.extend(inner.values())
 
 
 def walk_objects(docs: DataFrame, keys: list[str], text_col: str = "doc") -> DataFrame:
     """(keys..., rank, obj) for every object nested in each document, rank in walk order.
 
-    ``docs`` holds one JSON document per row in ``text_col``; documents that
-    are not an object or array give no rows, and JSON strings holding JSON
-    text are not walked into.
+    ``docs`` holds one valid JSON document per row in ``text_col``; documents
+    that are not an object or array give no rows, and JSON strings holding
+    JSON text are not walked into.
     """
-    first = docs.select(*keys, F.array().cast("array<int>").alias("path"),
-                        F.substring(F.col(text_col), 1, 1).alias("kind"), F.col(text_col).alias("text"))
-    first = first.filter(F.col("kind").isin("{", "["))
-    level = first.checkpoint(eager=True)
-    found = [level.filter(F.col("kind") == "{")]
-    # Every level is walked; depth is bounded by the JSON reader's own nesting limit.
-    while True:
-        nxt = (level.select(*keys, "path", F.posexplode(_children(F.col("text"), F.col("kind"))).alias("i", "c"))
-               .filter(F.col("c.kind").isin("{", "["))
-               .select(*keys, F.concat("path", F.array(-F.col("i"))).alias("path"),
-                       F.col("c.kind").alias("kind"), F.col("c.text").alias("text"))
-               .checkpoint(eager=True))
-        if nxt.isEmpty():
-            break
-        found.append(nxt.filter(F.col("kind") == "{"))
-        level = nxt
-    nodes = found[0]
-    for f in found[1:]:
-        nodes = nodes.unionByName(f)
-    w = Window.partitionBy(*keys).orderBy("path")
-    return nodes.select(*keys, (F.row_number().over(w) - 1).cast("int").alias("rank"), F.col("text").alias("obj"))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            of_keys = [batch[c].take(pa.array(of, pa.int64())) for c in keys]
+            return pa.RecordBatch.from_arrays([*of_keys, pa.array(ranks, pa.int32()), pa.array(found, pa.string())],
+                                              [*keys, "rank", "obj"])
+
+        for batch in batches:
+            of, ranks, found, size = [], [], [], 0
+            for number, text in enumerate(batch[text_col]):
+                for rank, obj in enumerate(nested_objects(text.as_py() or "")):
+                    of.append(number)
+                    ranks.append(rank)
+                    found.append(obj)
+                    size += len(obj)
+                    if size >= CHUNK_CHARS:
+                        yield rows()
+                        of, ranks, found, size = [], [], [], 0
+            yield rows()
+
+    docs = docs.select(*keys, F.col(text_col))
+    schema = StructType([*[docs.schema[c] for c in keys], *StructType.fromDDL("rank int, obj string").fields])
+    return docs.mapInArrow(walk, schema)
