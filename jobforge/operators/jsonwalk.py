@@ -98,6 +98,7 @@ def walk_objects(docs: DataFrame, keys: list[str], text_col: str = "doc") -> Dat
                         of, ranks, found, size = [], [], [], 0
             yield rows()
 
-    docs = docs.select(*keys, F.col(text_col))
+    # A text is small beside the work on all of its objects, so texts are dealt evenly before they multiply.
+    docs = docs.select(*keys, F.col(text_col)).repartition(*keys)
     schema = StructType([*[docs.schema[c] for c in keys], *StructType.fromDDL("rank int, obj string").fields])
     return docs.mapInArrow(walk, schema)
