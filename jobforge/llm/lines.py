@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobforge.config import checkpoint_dir
-from jobforge.llm.texts import WHITE_SPACE, unwrapped, with_row, wrapped
+from jobforge.llm.texts import WHITE_SPACE, numbered, unwrapped, with_row
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -48,9 +48,10 @@ def drop_shared_lines(
     and with A-Z in lower case.  A line of ``min_chars`` code points or more
     in ``min_docs`` documents or more stays only in the one of the largest id,
     there as often as it stood.  A null or empty text is one empty line and
-    comes back empty.  Rows with the same id count as one document.
+    comes back empty.  Rows without an id come last, and those with the same id
+    in the order of their texts' hashes; each is a document of its own.
     """
-    rows = wrapped(docs, id_column, text_column)
+    rows = numbered(docs, id_column, text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,8 +25,8 @@ from jobforge.llm.texts import WHITE_SPACE, order_key
 BUCKETS = 1 << 15
 # Smaller log odds than this are chance or topic, and long texts have many of them.
 TELLING = 0.5
-# How little missing a target counts against rates far from 1: targets out of reach don't put all weight on a few documents.
-SLACK = 1e-6
+# How much rates far from 1 count against missing a target: just enough to choose among rates that meet all targets alike.
+SLACK = 1e-7
 
 
 class DomainModel(NamedTuple):
@@ -46,19 +46,20 @@ def _buckets(text_column: str) -> Column:
 
 def fit_domains(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", domain_column: str = "domain",
-    max_labelled: int = 20_000, smoothing: float = 20_000.0,
+    max_labelled: int = 20_000, smoothing: float = 0.003,
 ) -> DomainModel:
     """Fit the classifier on documents with a known domain.
 
     At most ``max_labelled`` labelled rows take part, chosen by the hash of
     their id, with their whole texts.  Labels without an id or a domain don't.
-    Equal texts of a domain count once.  ``smoothing`` words in their usual
-    shares are added to each domain, so a rare word says little about it.
+    Equal texts of a domain count once.  Each domain gets extra words in their
+    usual shares, so that a rare word says little about it: as many as the
+    share ``smoothing`` of all labelled words.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(domain_column).cast("string").alias("domain")).dropna()
     chosen = known.orderBy(F.xxhash64("id"), "id", "domain").limit(max_labelled)
     texts = (
-        docs.select(F.col(id_column).alias("id"), F.col(text_column)).join(chosen, "id")
+        docs.select(F.col(id_column).alias("id"), F.col(text_column)).join(F.broadcast(chosen), "id")
         .select("domain", _buckets(text_column).alias("buckets")).distinct()
     )
     counts = texts.select("domain", F.explode(F.concat(F.array(F.lit(-1)), "buckets")).alias("bucket")).groupBy("domain", "bucket").count()
@@ -67,7 +68,8 @@ def fit_domains(
     texts_of = {d: found.pop((d, -1)) for d in domains}
     size = {d: sum(n for (of, _), n in found.items() if of == d) for d in domains}
     usual = [sum(found.get((d, b), 0) for d in domains) / max(1, sum(size.values())) + 1e-9 for b in range(BUCKETS)]
-    weights = [[math.log((found.get((d, b), 0) + smoothing * usual[b]) / (size[d] + smoothing)) for b in range(BUCKETS)] for d in domains]
+    extra = smoothing * sum(size.values()) + 1
+    weights = [[math.log((found.get((d, b), 0) + extra * usual[b]) / (size[d] + extra)) for b in range(BUCKETS)] for d in domains]
     priors = [math.log(texts_of[d] / sum(texts_of.values())) for d in domains]
     return DomainModel(domains, priors, weights)
 
@@ -104,7 +106,7 @@ def score_domains(docs: DataFrame, model: DomainModel, text_column: str = "text"
 
 def fit_rates(
     scored: DataFrame, domains: list[str], targets: dict[str, float], total_tokens: float | None = None,
-    max_steps: int = 100, tolerance: float = 1e-3,
+    max_steps: int = 100, tolerance: float = 1e-3, max_rate: float = 10.0,
 ) -> DataFrame:
     """Every row of ``scored`` with ``rate``, the expected number of times to take it.
 
@@ -112,10 +114,12 @@ def fit_rates(
     domain without one gets none.  The mixture has ``total_tokens`` tokens, or
     as many as the input.  Rates start at 1 and move only along the posteriors,
     so documents that look alike get like rates, and a hot source can't take
-    over; of all rates that meet the targets, these are the nearest to 1.
+    over.  They lie between 0 and ``max_rate``, and leave the least squares of
+    what the domains miss, each as a share of its target; of all such rates
+    these are the nearest to 1.
 
-    Each step is scaled by the domains' Gram matrix over the documents still
-    taken, and halved if it overshoots.  Steps end when every domain is within
+    Each step is scaled by the domains' Gram matrix over the documents whose
+    rate can still change, and halved if it overshoots.  Steps end when every domain is within
     ``tolerance`` of its target, as a share of that target (of all tokens for a
     domain without one).  A warning names the domains that miss theirs, as when
     a domain with a target has no documents.
@@ -128,23 +132,27 @@ def fit_rates(
     share = [F.get("posteriors", F.lit(i)) for i in range(n)]
     pairs = [(i, j) for i in range(n) for j in range(i, n)]
 
-    def rate_at(pull: np.ndarray) -> Column:
-        return F.greatest(F.lit(0.0), sum((p * F.lit(float(x)) for p, x in zip(share, pull, strict=True)), F.lit(1.0)))
+    def drawn(pull: np.ndarray) -> Column:
+        return sum((p * F.lit(float(x)) for p, x in zip(share, pull, strict=True)), F.lit(1.0))
+
+    def within(rate: Column) -> Column:
+        return F.least(F.greatest(F.lit(0.0), rate), F.lit(max_rate))
 
     def measure(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Tokens per domain, the Gram matrix of the documents taken, and the squared rates per token."""
-        rows = scored.select("n_tokens", "posteriors", rate_at(pull).alias("rate"))
-        taken = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        """Tokens per domain, the Gram matrix of the documents whose rate can change, and what the rates cost."""
+        rows = scored.select("n_tokens", "posteriors", drawn(pull).alias("drawn")).withColumn("rate", within(F.col("drawn")))
+        free = F.when(F.col("rate") == F.col("drawn"), F.col("n_tokens")).otherwise(0)
         sums = [F.sum(F.col("rate") * F.col("n_tokens") * p) for p in share]
-        sums += [F.sum(taken * share[i] * share[j]) for i, j in pairs]
-        found = [x or 0.0 for x in rows.agg(*sums, F.sum(F.col("n_tokens") * F.col("rate") * F.col("rate"))).first()]
+        sums += [F.sum(free * share[i] * share[j]) for i, j in pairs]
+        costs = F.sum(F.col("n_tokens") * F.col("rate") * (F.col("drawn") - F.col("rate") / 2))
+        found = [x or 0.0 for x in rows.agg(*sums, costs).first()]
         gram = np.zeros((n, n))
         for (i, j), x in zip(pairs, found[n:-1], strict=True):
             gram[i, j] = gram[j, i] = x
         return np.array(found[:n]), gram, found[-1]
 
     pull = np.zeros(n)
-    now, gram, squares = measure(pull)
+    now, gram, costs = measure(pull)
     total = float(total_tokens if total_tokens is not None else now.sum())
     weights = np.array([targets.get(d, 0.0) for d in domains])
     wanted = total * weights / (weights.sum() or 1.0)
@@ -152,8 +160,8 @@ def fit_rates(
     if not now.any() or not total:
         return scored.withColumn("rate", F.lit(1.0 if total else 0.0))
 
-    def cost(pull: np.ndarray, squares: float) -> float:
-        return squares / 2 - wanted @ pull + SLACK / 2 * unit @ pull**2
+    def cost(pull: np.ndarray, costs: float) -> float:
+        return costs - wanted @ pull + SLACK / 2 * unit @ pull**2
 
     step = None
     for _ in range(max_steps):
@@ -163,18 +171,18 @@ def fit_rates(
             slope = now - wanted + SLACK * unit * pull
             step = -np.linalg.solve(gram + np.diag(SLACK * unit), slope)
             gain = -slope @ step
-            if gain <= 1e-12 * total:  # as near as the documents allow
+            if gain <= 1e-10 * total:  # as near as the documents allow
                 break
         there = measure(pull + step)
-        if cost(pull + step, there[2]) > cost(pull, squares) - 1e-4 * gain:
+        if cost(pull + step, there[2]) > cost(pull, costs) - 1e-4 * gain:
             step, gain = step / 2, gain / 2
             continue
         pull, step = pull + step, None
-        now, gram, squares = there
+        now, gram, costs = there
     missed = [f"{d} has {x / total:.4%} of the tokens, not {w / total:.4%}" for d, x, w, u in zip(domains, now, wanted, unit, strict=True) if abs(x - w) > tolerance * u]
     if missed:
         warnings.warn("targets missed: " + "; ".join(missed), stacklevel=2)
-    return scored.withColumn("rate", rate_at(pull))
+    return scored.withColumn("rate", within(drawn(pull)))
 
 
 def with_copies(mixed: DataFrame, id_column: str = "doc_id") -> DataFrame:

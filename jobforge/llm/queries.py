@@ -38,7 +38,7 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of every document; links are at most 3 of 64 bits apart."""
     found = simhash.near_duplicates(_documents(spark, tables_dir), shingle=3, distance=3)
     return found.select(
-        F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobforge.config import checkpoint_dir
 from jobforge.llm.components import components
-from jobforge.llm.texts import mixed, order_key
+from jobforge.llm.texts import mixed, numbered, unwrapped
 
 BITS = 64
 SMALL_GROUP = 12
@@ -40,16 +40,15 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle: int) -> DataFrame:
-    """``key`` and ``fp`` (the 64 bits as a long) of every row."""
+def fingerprints(rows: DataFrame, shingle: int) -> DataFrame:
+    """``key``, ``id`` and ``fp`` (the 64 bits as a long) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint((t.as_py() or "").encode(), shingle) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(np.array(found, np.uint64).view(np.int64))], ["key", "fp"])
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["id"], pa.array(np.array(found, np.uint64).view(np.int64))], ["key", "id", "fp"])
 
-    rows = docs.select(order_key(id_column).alias("key"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(run, "key long, fp long")
+    return rows.select("key", "id", "text").mapInArrow(run, "key long, id long, fp long")
 
 
 def _set_bits(fps: np.ndarray) -> np.ndarray:
@@ -179,20 +178,41 @@ def links(classes: DataFrame, distance: int, sample_size: int = 4096) -> DataFra
     return probes.repartition("key").sortWithinPartitions("key").mapInArrow(verify, "a long, b long")
 
 
+def _grouped(rows: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """``key``, ``id``, ``fp``, and ``node`` and ``component``, key and id of the first row of the group."""
+    checkpoint_dir(rows.sparkSession)
+    found = fingerprints(rows, shingle).checkpoint()
+    classes = found.groupBy("fp").agg(F.min(F.struct("key", "id")).alias("first")).select("fp", F.col("first.key").alias("node"), "first.id").checkpoint()
+    groups = components(links(classes, distance)).join(classes.select(F.col("node").alias("component"), F.col("id").alias("of")), "component")
+    named = classes.join(groups, "node", "left").select(
+        "fp", F.coalesce("component", "node").alias("node"), F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("of")).alias("component")
+    )
+    return found.join(named, "fp").select("key", "id", "fp", "node", "component")
+
+
+def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return numbered(docs, id_column, text_column).withColumn("id", F.col("row").getField(id_column).cast("long"))
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
-    """``key``, ``fp`` and ``component`` of every row.
+    """``id``, ``fp`` and ``component`` of every row.
 
     Texts are linked if their fingerprints differ in at most ``distance``
     bits; ``component`` is the smallest id reachable over links, a row's own
     included.  A text of fewer words than a shingle is one shingle; a null or
     empty one has fingerprint 0, which links like any other.  Equal texts
-    share one node, however many there are.
+    share one node, however many there are.  A row without an id has null for
+    it, and is linked like any other; a group without any id has no component.
     """
-    checkpoint_dir(docs.sparkSession)
-    found = fingerprints(docs, id_column, text_column, shingle).checkpoint()
-    classes = found.groupBy("fp").agg(F.min("key").alias("node")).checkpoint()
-    groups = components(links(classes, distance))
-    named = classes.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component"))
-    return found.join(named, "fp").select("key", "fp", "component")
+    return _grouped(_rows(docs, id_column, text_column), shingle, distance).select("id", "fp", "component")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, distance: int = 3
+) -> DataFrame:
+    """The input rows less near-duplicates: of each group the row with the smallest id stays."""
+    rows = _rows(docs, id_column, text_column)
+    first = _grouped(rows, shingle, distance).where("key = node").select("key")
+    return unwrapped(rows.join(first, "key", "left_semi"), docs, text_column, {})

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobforge.llm.texts import Rolling, mixed, pieces, unwrapped, utf8, with_row, word_bounds, word_hashes, wrapped
+from jobforge.llm.texts import Rolling, mixed, numbered, pieces, unwrapped, utf8, with_row, word_bounds, word_hashes
 
 BLOCK_WINDOWS = 800_000
 BYTES_PER_PARTITION = 10_000_000
@@ -165,9 +165,10 @@ def drop_repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_colum
     judged on the texts as they come, so the first copy always stays whole.
     The kept words are joined by one space; ``spans`` are the maximal removed
     ranges, counted in words.  Null, empty and shorter texts have no window.
-    Rows of one id are read as copies of one document: neither is earlier.
+    Rows without an id come last, and those with the same id in the order of
+    their texts' hashes; a repeated row is a later copy.
     """
-    rows = wrapped(docs, id_column, text_column)
+    rows = numbered(docs, id_column, text_column)
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

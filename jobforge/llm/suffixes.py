@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobforge.config import checkpoint_dir
-from jobforge.llm.texts import PIECE_BYTES, byte_hashes, mixed, pieces, spread, unwrapped, utf8, with_row, wrapped
+from jobforge.llm.texts import PIECE_BYTES, byte_hashes, mixed, numbered, pieces, spread, unwrapped, utf8, with_row
 
 GRAM = 64
 _PLACE_BITS = 21  # two ranks and a place fit one number
@@ -196,8 +196,8 @@ def repeated_strings(rows: DataFrame, length: int, keep_first: bool) -> DataFram
         held = [h for h in held if len(h["bytes"]) >= length]
         held.sort(key=lambda h: (h["key"], h["start"]))  # so that places follow the order of the corpus
         hits = _matched([h["bytes"] for h in held], length, keep_first) if held else []
-        columns = [pa.array([h[c] for h in held], pa.int64()) for c in ("segment", "key", "start")]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([_runs(h) for h in hits], pa.binary())], ["segment", "at_key", "at_start", "runs"])
+        columns = [pa.array([h[c] for h in held], pa.int64()) for c in ("anchor", "segment", "key", "start")]
+        return pa.RecordBatch.from_arrays([*columns, pa.array([_runs(h) for h in hits], pa.binary())], ["anchor", "segment", "at_key", "at_start", "runs"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -215,18 +215,18 @@ def repeated_strings(rows: DataFrame, length: int, keep_first: bool) -> DataFram
         cut, "anchor long, segment long, key long, start long, bytes binary"
     )
     matched = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        match, "segment long, at_key long, at_start long, runs binary"
+        match, "anchor long, segment long, at_key long, at_start long, runs binary"
     )
     # The first copy has its own result, every later one that of the last.
     place = F.struct("at_key", "at_start")
-    # They are looked up by a number made from the segment: Spark then deals both sides anew, and can split a segment
-    # that a large share of all documents has.
-    number = F.xxhash64("segment").alias("number")
-    results = matched.groupBy("segment").agg(F.min(F.struct(place, "runs")).alias("a"), F.max(F.struct(place, "runs")).alias("b"))
-    results = results.where("length(a.runs) > 0 or length(b.runs) > 0").select(number, "a", "b")
+    # They are looked up by the segment and a number made from it and its anchor, 128 bits in all: Spark then deals both
+    # sides anew, and can split a segment that a large share of all documents has.
+    number = F.xxhash64("segment", "anchor").alias("number")
+    results = matched.groupBy("anchor", "segment").agg(F.min(F.struct(place, "runs")).alias("a"), F.max(F.struct(place, "runs")).alias("b"))
+    results = results.where("length(a.runs) > 0 or length(b.runs) > 0").select(number, "segment", "a", "b")
     is_first = (F.col("key") == F.col("a.col1.at_key")) & (F.col("start") == F.col("a.col1.at_start"))
     return (
-        found.select(number, "key", "start").join(results, "number")
+        found.select(number, "segment", "key", "start").join(results, ["number", "segment"])
         .select("key", F.struct("start", F.when(is_first, F.col("a.runs")).otherwise(F.col("b.runs")).alias("runs")).alias("span"))
         .groupBy("key").agg(F.collect_list("span").alias("spans"))
     )
@@ -242,10 +242,11 @@ def drop_repeated_strings(
     place if not ``keep_first``.  Strings lie within one text and are judged
     on the texts as they come.  ``spans`` are the maximal removed ranges of
     bytes.  ``kept`` is binary, since a cut can split a character; the text
-    column gets it with such halves replaced.  Null texts are empty.  Ids are
-    expected to be unique.
+    column gets it with such halves replaced.  Null texts are empty.  Rows
+    without an id come last, and those with the same id in the order of their
+    texts' hashes; a repeated row is a copy like any other.
     """
-    rows = wrapped(docs, id_column, text_column)
+    rows = numbered(docs, id_column, text_column)
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

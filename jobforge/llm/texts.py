@@ -4,8 +4,10 @@ Rows reach Python in Arrow batches.  A batch is cut into pieces of a few
 megabytes, so what a task holds does not follow the size of its partition;
 only a single longer document makes a larger piece.
 
-Ids: a row without an id is read as one of a document that comes after all
-others, so it takes part in every operator and keeps its null in the result.
+Ids: operators that compare documents go by the order of their ids.  A row
+without an id comes after all others, and rows with the same id stand in the
+order of their texts' hashes.  Each is a document of its own all the same, and
+keeps its id, or null, in the result.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobforge.config import checkpoint_dir
+
 LAST_ID = 2**63 - 1
 PIECE_BYTES = 1_000_000
 
@@ -41,6 +45,22 @@ def wrapped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.struct(*others).alias("row"), order_key(id_column).alias("key"), F.col(text_column).cast("string").alias("text"))
 
 
+def numbered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Like ``wrapped``, with a ``key`` that no two rows share and that follows the order of ids.
+
+    It is the id itself where all rows have one of their own, which takes a
+    look at the ids alone.  Else the rows are sorted and written once, so that
+    their numbers stay the same.
+    """
+    ids = docs.select(F.col(id_column).cast("long").alias("id"))
+    if ids.groupBy("id").count().where("count > 1 or id is null").isEmpty():
+        return wrapped(docs, id_column, text_column)
+    checkpoint_dir(docs.sparkSession)
+    order = [F.col(id_column).cast("long").asc_nulls_last(), F.xxhash64(text_column), F.monotonically_increasing_id()]
+    rows = docs.repartitionByRange(*order).sortWithinPartitions(*order[:2]).checkpoint()
+    return wrapped(rows, id_column, text_column).withColumn("key", F.monotonically_increasing_id())
+
+
 def with_row(rows: DataFrame, ddl: str) -> StructType:
     """The schema of ``row`` and the columns in ``ddl``."""
     return StructType([rows.schema["row"], *StructType.fromDDL(ddl).fields])

@@ -150,7 +150,7 @@ def test_near_duplicates(docs):
             for b in prints:
                 if (prints[a] ^ prints[b]).bit_count() <= 3 and component[b] < component[a]:
                     component[a], changed = component[b], True
-    found = {r["key"]: (r["fp"] % 2**64, r["component"]) for r in simhash.near_duplicates(docs).collect()}
+    found = {r["id"]: (r["fp"] % 2**64, r["component"]) for r in simhash.near_duplicates(docs).collect()}
     assert found == {k: (prints[k], component[k]) for k in prints}
 
 
@@ -201,7 +201,7 @@ def test_mixture(spark):
     usual = [f"w{i}" for i in range(200)]
     rows = [(n, d, " ".join(rng.choices(usual, k=60) + rng.choices(own[d], k=4))) for n in range(600) for d in [("clean", "toxic")[n % 4 == 0]]]
     docs = spark.createDataFrame([*rows, (900, None, None), (901, None, "")], "doc_id long, domain string, text string")
-    model = mixing.fit_domains(docs.drop("domain"), docs.where("doc_id < 300").select("doc_id", "domain"), smoothing=100)
+    model = mixing.fit_domains(docs.drop("domain"), docs.where("doc_id < 300").select("doc_id", "domain"))
     scored = mixing.score_domains(docs, model)
     held_out = scored.where("doc_id between 300 and 899").select("domain", F.get("posteriors", F.lit(1)).alias("p")).collect()
     assert np.mean([(r["p"] > 0.5) == (r["domain"] == "toxic") for r in held_out]) > 0.95
@@ -228,6 +228,35 @@ def test_mixture_meets_a_small_target_of_a_large_domain(spark):
         mixing.fit_rates(scored.withColumn("posteriors", F.array(F.lit(1.0), F.lit(0.0))), ["clean", "none"], {"clean": 1, "none": 1})
 
 
+def test_mixture_with_targets_out_of_reach(spark):
+    """A tenth is toxic and half should be: every toxic text is taken as often as allowed, and no other one is."""
+    rows = [(n, 100, [0.0, 1.0] if n % 10 == 0 else [1.0, 0.0]) for n in range(500)]
+    scored = spark.createDataFrame(rows, "doc_id long, n_tokens long, posteriors array<double>")
+    with pytest.warns(UserWarning, match="toxic has 30.0"):
+        rated = mixing.fit_rates(scored, ["clean", "toxic"], {"clean": 1, "toxic": 1}, max_rate=3.0).collect()
+    assert all(abs(r["rate"] - (3 if r["doc_id"] % 10 == 0 else 5 / 9)) < 1e-2 for r in rated)
+
+
+def test_rows_without_an_id_of_their_own(spark):
+    """Two rows have no id and two share one; only copies of what stands earlier go."""
+    rng = random.Random(8)
+    own = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(120)) for _ in range(6)]
+    line = "A line that many documents have in common"
+    rows = [(1, own[0]), (None, own[1]), (None, own[0]), (5, own[2]), (5, own[0]), (7, own[3]), (7, own[3]), (8, own[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    whole = sorted(map(str, [(1, own[0]), (None, own[1]), (None, ""), (5, own[2]), (5, ""), (7, own[3]), (7, ""), (8, own[4])]))
+    assert sorted(str((r["doc_id"], r["text"])) for r in substrings.drop_repeated_windows(docs).collect()) == whole
+    assert sorted(str((r["doc_id"], r["text"])) for r in suffixes.drop_repeated_strings(docs).collect()) == whole
+    found = suffixes.drop_repeated_strings(docs, keep_first=False).where("n_removed = 0").collect()
+    assert sorted(r["text"] for r in found) == sorted([own[1], own[2], own[4]])
+    with_line = lines.drop_shared_lines(docs.select("doc_id", F.concat("text", F.lit("\n" + line)).alias("text"))).collect()
+    assert sum(line in r["text"] for r in with_line) == 1 and [r["doc_id"] for r in with_line if line in r["text"]] == [None]
+    groups = [(r["id"], r["component"]) for r in simhash.near_duplicates(docs).collect()]
+    assert sorted(map(str, groups)) == sorted(map(str, [(1, 1), (None, None), (None, 1), (5, 5), (5, 1), (7, 7), (7, 7), (8, 8)]))
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(str((r["doc_id"], r["text"])) for r in kept) == [x for x in whole if not x.endswith(", '')")]
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block"), ("b.a.com", "/", "allow"), ("net", "/", "allow"), ("net", "/", "block"), (None, "/", "block")]
     urls = ["http://com/", "https://B.a.com/x/1?q", "http://c.a.com/x/", "http://aa.com/x/", "http://z.net", "http://z.net/", "nothing", None, "http://org/#:"] * 3
