@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +74,12 @@ class JobStore:
             return self.seed.select(*S.JOBS_COLUMNS)
         return self._read(sorted(self.log.manifest(version)["buckets"].values()))
 
-    def _write(self, rows: DataFrame, version: int, carried: dict[str, str], max_id: int) -> DataFrame:
-        """Write ``rows`` (whole buckets) and commit them together with the ``carried`` buckets."""
+    def _write(self, rows: DataFrame, version: int, carried: dict[str, str], max_id: int,
+               replaces: bool = True) -> DataFrame | None:
+        """Write ``rows`` (whole buckets) and commit them together with the ``carried`` buckets.
+
+        Unless it ``replaces`` an earlier attempt, a version that someone else has committed meanwhile gives None.
+        """
         path = self.log.new_attempt(version)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.JOBS.fields])
         keyed = typed.withColumn(BUCKET_COL, self.bucket(url_key(F.col("job_url"))))
@@ -85,7 +90,11 @@ class JobStore:
                    if name.startswith(BUCKET_COL + "=")}
         new_max = self._read(list(written.values())).agg(F.max("id")).first()[0] or 0
         buckets = {**carried, **written}
-        self.log.commit(version, {"buckets": buckets, "max_id": max(max_id, new_max)})
+        manifest = {"buckets": buckets, "max_id": max(max_id, new_max)}
+        if replaces:
+            self.log.commit(version, manifest)
+        elif not self.log.claim(version, manifest):
+            return None
         return self._read(sorted(buckets.values()))
 
     def publish(self, snapshot: DataFrame, version: int | None = None) -> DataFrame:
@@ -114,29 +123,43 @@ class JobStore:
         """Merge ``batch`` postings into version ``base`` (default: current) as ``version`` (default: next).
 
         Only the buckets holding a batch key are read and rewritten.  See
-        ``merge_winners`` for ``settled_id``.
+        ``merge_winners`` for ``settled_id``.  Without an explicit version, a
+        batch that another writer has overtaken is merged again, into theirs.
         """
-        base = self.current_version() if base is None else base
-        version = base + 1 if version is None else version
         winners = batch_winners(batch, batch_order).checkpoint(eager=True)
-        stored, carried, max_id = self._affected(base, winners)
-        merged = merge_winners(stored, winners, run_ts or run_timestamp(), max_id, settled_id)
-        return self._write(merged, version, carried, max_id or 0)
+
+        def merge(start: int, target: int, replaces: bool) -> DataFrame | None:
+            stored, carried, max_id = self._affected(start, winners)
+            merged = merge_winners(stored, winners, run_ts or run_timestamp(), max_id, settled_id)
+            return self._write(merged, target, carried, max_id or 0, replaces)
+
+        if version is not None:
+            return merge(version - 1 if base is None else base, version, replaces=True)
+        return self._on_current(lambda current: merge(current, current + 1, replaces=False))
+
+    def _on_current(self, attempt: Callable[[int], DataFrame | None]) -> DataFrame:
+        """What ``attempt`` gives for the current version, tried again for as long as other writers come first."""
+        while (done := attempt(self.current_version())) is None:
+            pass
+        return done
 
     def set_columns(self, changes: DataFrame, columns: list[str]) -> DataFrame:
         """Publish a version in which the rows of ``changes`` (by id) have new values in ``columns``.
 
         ``changes`` also carries each row's ``job_url``, so that only the buckets holding a changed row are rewritten.
         """
-        base = self.current_version()
         new = changes.select("id", url_key(F.col("job_url")).alias("url_key"),
                              F.struct(*columns).alias("_new")).checkpoint(eager=True)
-        stored, carried, max_id = self._affected(base, new)
-        joined = stored.join(new.drop("url_key"), "id", "left")
-        rows = joined.select(*[
-            F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in columns
-            else F.col(c) for c in S.JOBS_COLUMNS])
-        return self._write(rows, base + 1, carried, max_id or 0)
+
+        def change(base: int) -> DataFrame | None:
+            stored, carried, max_id = self._affected(base, new)
+            joined = stored.join(new.drop("url_key"), "id", "left")
+            rows = joined.select(*[
+                F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in columns
+                else F.col(c) for c in S.JOBS_COLUMNS])
+            return self._write(rows, base + 1, carried, max_id or 0, replaces=False)
+
+        return self._on_current(change)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a side output (counts, quarantined rows) of the current version beside the store."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobforge import schema as S
@@ -66,24 +66,27 @@ def run(spark: SparkSession, tables_dir: str, limit: int | None = BATCH_LIMIT, o
     """Backfill one batch: (new jobs snapshot, outcome counters).
 
     In preview mode nothing is written and the snapshot is the input store.
+    Either way outcomes are counted by the pass that finds the descriptions.
     """
     t = Tables(spark, tables_dir)
     store = JobStore(spark, store_root or store_dir(spark), seed=t.jobs)
     jobs = store.current()
-    found = descriptions(jobs, t.detail_pages, limit, only_empty).checkpoint(eager=True)
+    counts = Observation()
+    found = descriptions(jobs, t.detail_pages, limit, only_empty).observe(
+        counts, F.count(F.lit(1)).alias("total"), F.count(F.when(F.col("outcome") == "found", 1)).alias("updated"),
+        F.count(F.when(F.col("outcome") == "skipped", 1)).alias("skipped"))
     if preview:
-        return jobs, summary_counts(found, "preview")
+        found.write.format("noop").mode("overwrite").save()
+        return jobs, summary(spark, counts, "preview")
     snapshot = store.set_columns(updates(found, run_timestamp()), ["skills", "updated_at"])
-    return snapshot, store.write_report("backfill_counts", summary_counts(found, "apply"))
+    return snapshot, store.write_report("backfill_counts", summary(spark, counts, "apply"))
 
 
-def summary_counts(found: DataFrame, mode: str) -> DataFrame:
+def summary(spark: SparkSession, counts: Observation, mode: str) -> DataFrame:
     """total / updated / skipped / failed of one backfill batch (writes that fail raise, so failed is 0)."""
-    return found.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(F.col("outcome") == "found", 1)).alias("updated"),
-        F.count(F.when(F.col("outcome") == "skipped", 1)).alias("skipped"),
-    ).select(F.lit(mode).alias("mode"), "total", "updated", "skipped", F.lit(0).cast("long").alias("failed"))
+    n = counts.get
+    return spark.createDataFrame([(mode, n["total"], n["updated"], n["skipped"], 0)],
+                                 "mode string, total long, updated long, skipped long, failed long")
 
 
 # Queries ----------------------------------------------------------------------------------------
@@ -126,9 +129,9 @@ def backfill_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counters of one batch in apply mode and in preview mode."""
-    t = Tables(spark, tables_dir)
-    found = descriptions(t.jobs, t.detail_pages).checkpoint(eager=True)
-    return summary_counts(found, "apply").unionByName(summary_counts(found, "preview"))
+    _, applied = run(spark, tables_dir, store_root=work_dir(spark, "jobs-store"))
+    _, previewed = run(spark, tables_dir, preview=True, store_root=work_dir(spark, "jobs-store"))
+    return applied.unionByName(previewed)
 
 
 def backfill_skills_run(spark: SparkSession, tables_dir: str) -> DataFrame:
