@@ -104,12 +104,13 @@ def find_items(
     item_text_column: str = "text",
     window: int = 10,
     automaton_chars: int = 20_000_000,
+    min_words: int = 1,
 ) -> DataFrame:
     """Every input row with ``n_words``, ``n_hit``, ``items`` and ``places``.
 
     A word is hit if it lies in any occurrence of ``window`` consecutive words
     of an item; an item of fewer words counts as one window, one without words
-    as none.  ``items`` are the ids of items with occurring windows, as sorted
+    as none, like one of fewer than ``min_words``.  ``items`` are the ids of items with occurring windows, as sorted
     strings; an item without an id hits words and isn't named.  ``places`` are
     ranges of code points in the text as it came.  Null texts have no words.
 
@@ -128,6 +129,8 @@ def find_items(
             checkpoint_dir(docs.sparkSession)
             rows = _scan(rows, held, window).select("row", "text", "hits", "items").checkpoint()  # one automaton at a time in memory
             held, size = [], 0
+        if len(normal_words((item["text"] or "").encode())) < min_words:
+            continue
         held.append((item["item"], item["text"]))
         size += len(item["text"] or "")
     rows = _scan(rows, held, window)

@@ -2,6 +2,8 @@
 
 A crawler that is told a page hasn't changed stores only the answer's headers.
 Its content is that of the latest full response before it for the same URL.
+Which one that is follows from times and headers alone; contents move once, to
+the revisits that they belong to.
 """
 
 from __future__ import annotations
@@ -54,18 +56,19 @@ def resolve(captures: DataFrame, content: list[str]) -> DataFrame:
 
     Captures are gathered per URL and day, and only the last response of each
     day goes on to later days, so a URL that is captured all the time is dealt
-    to many tasks.
+    to many tasks.  A ``record_id`` names one capture: a response that comes
+    again with the same one counts once, and a revisit as often as it comes.
     """
     micros = F.unix_micros(F.col("captured_at").cast("timestamp"))
     rows = captures.where(F.col("status").isin(200, 304) & F.col("captured_at").isNotNull()).select(
         "record_id", canonical_url(F.col("url").cast("string")).alias("page"), micros.alias("at"), "status",
-        _named(F.col("headers")).alias("headers"), F.struct(*content).alias("content"),
+        _named(F.col("headers")).alias("headers"),
     )
     rows = rows.withColumn("slice", F.floor(F.col("at") / (SLICE_DAYS * 86_400_000_000)))
     # Maps can't be compared, so the headers of a response travel as sorted entries.
     full = F.when(
         (F.col("status") == 200) & F.col("page").isNotNull(),
-        F.struct("at", "record_id", F.array_sort(F.map_entries("headers")).alias("headers"), "content"),
+        F.struct("at", "record_id", F.array_sort(F.map_entries("headers")).alias("headers")),
     )
     # A row without a URL matches none; its id keeps such rows apart.
     rows = rows.withColumns({"full": full, "page": F.coalesce("page", F.concat(F.lit("\x00"), F.col("record_id").cast("string"), F.lit("")), F.lit("\x00"))})
@@ -88,7 +91,8 @@ def resolve(captures: DataFrame, content: list[str]) -> DataFrame:
     good = F.col("outcome") == "resolved"
     fresh = F.map_filter("headers", lambda k, _: k.isin(*PERMITTED))
     merged = F.map_concat(F.map_filter(stored, lambda k, _: ~F.map_contains_key(fresh, k)), fresh)
-    return found.select(
-        "record_id", "outcome", F.when(good, F.col("response.record_id")).alias("refers_to"), F.when(good, merged).alias("merged_headers"),
-        *[F.when(good, F.col("response.content").getField(c)).alias(c) for c in content],
+    found = found.select(
+        "record_id", "outcome", F.when(good, F.col("response.record_id")).alias("refers_to"), F.when(good, merged).alias("merged_headers")
     )
+    stored = captures.where("status = 200").select(F.col("record_id").alias("refers_to"), *content).dropDuplicates(["refers_to"])
+    return found.join(stored, "refers_to", "left").select("record_id", "outcome", "refers_to", "merged_headers", *content)

@@ -313,6 +313,36 @@ def test_revisits(spark):
     assert found[2]["merged_headers"] == {"etag": 'W/"1"', "content-type": "t", "expires": "soon"}
 
 
+def test_revisits_against_a_plain_search(spark):
+    """Made-up captures of a few URLs over some days, with ties, gaps and repeated rows."""
+    rng = random.Random(9)
+    rows = []
+    for n in range(400):
+        full = rng.random() < 0.4
+        tag = rng.choice([None, '"1"', '"2"'])
+        at = 1_790_000_000 + rng.randrange(40) * 10_000
+        rows.append((n, rng.choice(["http://a.com/x", "http://www.A.com/x", "http://b.com/", None]), at, 200 if full else 304, {"ETag": tag} if tag else {}, f"body {n}" if full else None))
+    rows += [r for r in rows if r[0] < 40]
+    frame = spark.createDataFrame(rows, "record_id long, url string, at long, status int, headers map<string,string>, body string").repartition(5)
+    found = revisits.resolve(frame.withColumn("captured_at", F.timestamp_seconds("at")), ["body"]).collect()
+    place = {"http://a.com/x": "a", "http://www.A.com/x": "a", "http://b.com/": "b", None: None}
+    expected = []
+    for record, url, at, status, headers, _ in rows:
+        if status == 304:
+            before = [r for r in rows if r[3] == 200 and url and place[r[1]] == place[url] and r[2] < at]
+            last = max(before, key=lambda r: (r[2], r[0]), default=None)
+            tags = {h["ETag"] for h in (headers, last[4] if last else {}) if "ETag" in h}
+            expected.append((record, "missing", None, None) if not last else (record, "changed", None, None) if len(tags) > 1 else (record, "resolved", last[0], last[5]))
+    assert sorted(map(str, expected)) == sorted(str((r["record_id"], r["outcome"], r["refers_to"], r["body"])) for r in found)
+
+
+def test_short_items_can_be_left_out(spark):
+    docs = spark.createDataFrame([(1, "yes it is"), (2, "one two three four five six")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Yes"), (2, "two three four five six")], "item_id long, text string")
+    assert {r["doc_id"]: r["n_hit"] for r in contamination.find_items(docs, items, min_words=5).collect()} == {1: 0, 2: 5}
+    assert {r["doc_id"]: r["n_hit"] for r in contamination.find_items(docs, items).collect()} == {1: 1, 2: 5}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert substrings.drop_repeated_windows(none).count() == suffixes.drop_repeated_strings(none).count() == 0
