@@ -161,6 +161,18 @@ class JobStore:
 
         return self._on_current(change)
 
+    def remove(self, gone: DataFrame) -> DataFrame:
+        """Publish a version without the rows of ``gone`` (id, job_url).  Their ids aren't given out again."""
+        gone = gone.select("id", url_key(F.col("job_url")).alias("url_key")).checkpoint(eager=True)
+
+        def drop(base: int) -> DataFrame | None:
+            stored, carried, max_id = self._affected(base, gone)
+            if max_id is None:
+                max_id = stored.agg(F.max("id")).first()[0] or 0
+            return self._write(stored.join(gone, "id", "left_anti"), base + 1, carried, max_id, replaces=False)
+
+        return self._on_current(drop)
+
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a side output (counts, quarantined rows) of the current version beside the store."""
         path = f"{self.root}/{name}/v={self.current_version():012d}/{uuid.uuid4().hex}"
