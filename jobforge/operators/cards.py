@@ -13,22 +13,25 @@ from jobforge.functions.urls import job_url_from
 from jobforge.operators.fence import fence
 
 
+def card_lists(decoded: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and ``items``, the elements of ``data.data.jobCardList``; null without such a list."""
+    # One projection per nesting level, so each level is parsed once.
+    x = decoded.select(*keep, parse_object(F.col("text")).alias("_o"))
+    x = x.select(*keep, child(F.col("_o"), "data").alias("_o"))
+    x = x.select(*keep, child(F.col("_o"), "data").alias("_o"))
+    x = x.select(*keep, field(F.col("_o"), "jobCardList").alias("_v"))
+    # The fence keeps the optimizer from re-deriving the list inside a generator.
+    return fence(x.select(*keep, F.when(F.col("_v.kind") == "[", parse_array(F.col("_v.text"))).alias("items")))
+
+
 def explode_cards(decoded: DataFrame) -> DataFrame:
     """One row per element of ``data.data.jobCardList``, ``ord`` = list position.
 
     Only responses whose body parsed are used; a missing, null or non-array
     list gives no rows.
     """
-    # One projection per nesting level, so each level is parsed once.
     keep = ["run_id", "page_no", "seq", "captured_at"]
-    x = decoded.filter("parsed").select(*keep, parse_object(F.col("text")).alias("_o"))
-    x = x.select(*keep, child(F.col("_o"), "data").alias("_o"))
-    x = x.select(*keep, child(F.col("_o"), "data").alias("_o"))
-    x = x.select(*keep, field(F.col("_o"), "jobCardList").alias("_v"))
-    items = F.when(F.col("_v.kind") == "[", parse_array(F.col("_v.text")))
-    # The fence keeps the optimizer from re-deriving the list inside the generator.
-    x = fence(x.select(*keep, items.alias("_items")))
-    return (x.select(*keep, F.posexplode("_items").alias("ord", "item"))
+    return (card_lists(decoded.filter("parsed"), keep).select(*keep, F.posexplode("items").alias("ord", "item"))
             .select(*keep, F.col("ord").cast("int").alias("ord"), F.col("item.text").alias("card")))
 
 

@@ -17,9 +17,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobforge.functions.skills import parse_skills_text
@@ -128,6 +128,42 @@ def salary_model_eval(spark: SparkSession, tables_dir: str, folds: int = FOLDS)
                  F.median(F.abs(F.col("actual") - guess)).alias("baseline_error")))
 
 
+def pay_traits(archive: DataFrame, highest: float = UNSCALED_LIMIT) -> DataFrame:
+    """(traits, label) of archived postings with a plausible salary: "trait=level" words, and the logarithm of the pay."""
+    paid = archive.filter((F.col("salary_avg") > 0) & (F.col("salary_max") <= highest))
+    skills = F.transform(F.coalesce(listed_tags(), F.array().cast("array<string>")), lambda s: F.concat(F.lit("skill="), s))
+    fields = F.array(*[F.concat(F.lit(f"{c}="), _trimmed(c)) for c in CATEGORICAL])
+    return paid.select(F.concat(fields, skills).alias("traits"), F.log(F.col("salary_avg").cast("double")).alias("label"))
+
+
+def pay_factors(rows: DataFrame) -> DataFrame:
+    """(trait, level, postings, pay_factor): what each trait multiplies the pay by, all others being equal.
+
+    The effects minimise the squared errors plus their own squares.  Spark's
+    regression takes the mean of the errors and divides the penalty by the
+    labels' deviation, so both are made up for.  Levels and their effects are held by the
+    driver: they are names of places, skills and grades, not of postings.
+    """
+    rows = rows.checkpoint()
+    counts = rows.select(F.explode("traits").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("postings"))
+    n, deviation = rows.agg(F.count("label"), F.coalesce(F.stddev("label"), F.lit(0.0))).first()
+    effects = []
+    if n:
+        words = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=max(counts.count(), 1), binary=True).fit(rows)
+        model = LinearRegression(regParam=deviation / n, elasticNetParam=0.0, standardization=False, solver="l-bfgs", maxIter=1000,
+                                 tol=1e-14, aggregationDepth=3).fit(words.transform(rows))
+        effects = list(zip(words.vocabulary, model.coefficients.toArray().tolist()))
+    found = rows.sparkSession.createDataFrame(effects, "word string, effect double")
+    return counts.join(found, "word").select(
+        F.substring_index("word", "=", 1).alias("trait"), F.expr("substring(word, instr(word, '=') + 1)").alias("level"),
+        "postings", F.exp("effect").alias("pay_factor"))
+
+
+def pay_premiums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each skill, location, experience, education and company size adds to the pay of archived postings."""
+    return pay_factors(pay_traits(Tables(spark, tables_dir).jobs_archive))
+
+
 # Skill tagging --------------------------------------------------------------------------------------
 
 def posting_texts(jobs: DataFrame, detail_pages: DataFrame) -> DataFrame:
@@ -219,11 +255,16 @@ def skill_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_postings(targets, stats, words, pairs, TAG_LOG_ODDS)
 
 
-def tagged_archive(archive: DataFrame) -> DataFrame:
-    """(id, tokens, tags) of archived postings with tags; a list holding just the description has none."""
+def listed_tags() -> Column:
+    """Distinct skills of an archived posting; a list whose one element is the posting's description gives null."""
     tags = F.array_distinct(parse_skills_text(F.col("skills")))
-    is_text = F.coalesce((F.size("tags") == 1) & (F.get("tags", F.lit(0)) == utrim(F.col("description"))), F.lit(False))
-    return (archive.withColumn("tags", tags).filter((F.size("tags") > 0) & ~is_text)
+    is_text = F.coalesce((F.size(tags) == 1) & (F.get(tags, F.lit(0)) == utrim(F.col("description"))), F.lit(False))
+    return F.when(~is_text, tags)
+
+
+def tagged_archive(archive: DataFrame) -> DataFrame:
+    """(id, tokens, tags) of archived postings with tags."""
+    return (archive.withColumn("tags", listed_tags()).filter(F.size("tags") > 0)
             .select("id", "tags", text_tokens(F.concat_ws(" ", F.col("title"), F.col("description"))).alias("tokens")))
 
 
@@ -243,5 +284,5 @@ def skill_tagger_eval(spark: SparkSession, tables_dir: str, folds: int = FOLDS)
     return per_tag.select("*", F.try_divide("hits", "predicted").alias("precision"), (F.col("hits") / F.col("postings")).alias("recall"))
 
 
-__all__ = ["salary_model", "salary_model_eval", "skill_tagger_eval", "skill_tagger", "salary_features", "fit_salary_model", "predict_salary",
+__all__ = ["pay_premiums", "salary_model", "salary_model_eval", "skill_tagger_eval", "skill_tagger", "salary_features", "fit_salary_model", "predict_salary",
            "posting_texts", "tag_weights", "tag_postings"]

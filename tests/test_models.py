@@ -6,6 +6,8 @@ import math
 import random
 from decimal import Decimal
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from jobforge.operators.textfeatures import text_tokens
@@ -143,3 +145,19 @@ def test_salary_model_without_known_salaries(spark, tmp_path, odd):
     out = models.salary_model(spark, str(folder))
     assert out.count() == jobs.count()
     assert out.filter(F.col("predicted_salary").isNotNull()).count() == 0
+
+
+def test_pay_factors_equal_the_direct_solution(spark):
+    rng = np.random.default_rng(5)
+    names = [f"skill=s{i}" for i in range(8)] + ["skill=a=b", "location="]
+    rows = [([n for n in names if rng.random() < 0.4], float(rng.normal(3, 0.5))) for _ in range(60)] + [(["location=only"], 9.0), ([], 1.0)]
+    got = {f"{r['trait']}={r['level']}": (r["postings"], r["pay_factor"])
+           for r in models.pay_factors(spark.createDataFrame(rows, "traits array<string>, label double")).collect()}
+    names.append("location=only")
+    x = np.array([[*(n in traits for n in names), 1] for traits, _ in rows], dtype=float)
+    penalty = np.diag([1.0] * len(names) + [0.0])
+    effects = np.linalg.solve(x.T @ x + penalty, x.T @ np.array([label for _, label in rows]))
+    assert {n: got[n][0] for n in names} == {n: int(x[:, i].sum()) for i, n in enumerate(names)}
+    for n, effect in zip(names, effects):
+        assert got[n][1] == pytest.approx(np.exp(effect), rel=1e-6)
+    assert models.pay_factors(spark.createDataFrame([], "traits array<string>, label double")).isEmpty()
