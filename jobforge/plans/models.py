@@ -37,6 +37,8 @@ SALARY_ITERATIONS = 50
 # Log odds a proposed tag needs.  Words of one text depend on each other, so naive Bayes overstates its odds: at 10,
 # held-out archived postings get tags of which more than half are right, and more than half of theirs are found.
 TAG_LOG_ODDS = 10.0
+# A list whose one element has line breaks or ends of sentences holds a description, not the name of a skill.
+SENTENCES = r"[\n。；;！!？?]"
 # Parts that held-out evaluation deals the postings to.
 FOLDS = 4
 CATEGORICAL = ["location", "experience", "education", "company_size"]
@@ -169,7 +171,8 @@ def pay_premiums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posting_texts(jobs: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """(id, tokens, tags, empty) per stored posting: words of its title and latest detail description.
 
-    A list whose one element is the text that the backfill takes from the posting's page holds no tags.
+    A list whose one element is a description holds no tags: the backfill stores one where skills are missing.  It is
+    told by the posting's page or, as pages don't stay for ever, by its sentences.
     """
     pages = D.with_descriptions(D.latest_pages(detail_pages))
     texts = F.struct(F.col("html_description").alias("description"), D.backfill_text(pages).alias("backfilled"))
@@ -178,7 +181,8 @@ def posting_texts(jobs: DataFrame, detail_pages: DataFrame) -> DataFrame:
     j = jobs.select("id", url_key(F.col("job_url")).alias("uk"), "title",
                     F.array_distinct(parse_skills_text(F.col("skills"))).alias("tags"),
                     is_empty_skills(F.col("skills")).alias("empty"))
-    is_text = F.coalesce((F.size("tags") == 1) & (F.get("tags", F.lit(0)) == F.col("backfilled")), F.lit(False))
+    only = F.when(F.size("tags") == 1, F.get("tags", F.lit(0)))
+    is_text = F.coalesce(only.rlike(SENTENCES), F.lit(False)) | F.coalesce(only == F.col("backfilled"), F.lit(False))
     return (j.join(desc, "uk", "left")
             .select("id", F.when(~is_text, F.col("tags")).alias("tags"), "empty",
                     text_tokens(F.concat_ws(" ", F.col("title"), F.col("description"))).alias("tokens")))
@@ -198,11 +202,12 @@ def tag_weights(labeled: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     stored.
     """
     n = labeled.agg(F.count(F.lit(1))).scalar()
-    tag_rows = labeled.select("id", F.explode("tags").alias("tag"))
-    tok_rows = labeled.select("id", F.explode("tokens").alias("token"))
+    tag_rows = labeled.select(F.explode("tags").alias("tag"))
+    tok_rows = labeled.select("tags", F.explode("tokens").alias("token"))
     n_s = tag_rows.groupBy("tag").agg(F.count(F.lit(1)).alias("n_s"))
     n_w = tok_rows.groupBy("token").agg(F.count(F.lit(1)).alias("n_w"))
-    n_ws = tok_rows.join(tag_rows, "id").groupBy("token", "tag").agg(F.count(F.lit(1)).alias("n_ws"))
+    n_ws = (tok_rows.select("token", F.explode("tags").alias("tag"))
+            .groupBy("token", "tag").agg(F.count(F.lit(1)).alias("n_ws")))
     tag_stats = n_s.select(
         "tag", "n_s",
         (F.log(F.col("n_s") + 1) - F.log(n - F.col("n_s") + 1)).alias("prior"),
@@ -227,22 +232,21 @@ def tag_postings(targets: DataFrame, tag_stats: DataFrame, word_counts: DataFram
     """
     # Words never seen in a labelled posting carry no evidence and are left out.
     words = targets.select("id", F.explode("tokens").alias("token")).join(word_counts, "token")
-    per_post = (words
-                .groupBy("id").agg(F.count(F.lit(1)).alias("n_tokens"),
-                                   F.sum("log_nw").alias("base")))
-    evidence = words.select("id", "token").join(pair_weights, "token").groupBy("id", "tag").agg(F.sum("weight").alias("ev"))
-    scored = (evidence.join(per_post, "id").join(tag_stats, "tag")
+    # What a posting's words have in common for all tags goes along with each word, so no table of postings is ever
+    # one side of a join: such a side may be broadcast, and it grows with the store.
+    per_post = (words.groupBy("id")
+                .agg(F.count(F.lit(1)).alias("n_tokens"), F.sum("log_nw").alias("base"), F.collect_list("token").alias("tokens")))
+    evidence = (per_post.select("id", "n_tokens", "base", F.explode("tokens").alias("token")).join(pair_weights, "token")
+                .groupBy("id", "n_tokens", "base", "tag").agg(F.sum("weight").alias("ev")))
+    scored = (evidence.join(tag_stats, "tag")
               .select("id", "tag", (F.col("prior") + F.col("n_tokens") * F.col("absent") - F.col("base")
                                     + F.col("ev")).alias("score"))
               .filter(F.col("score") > threshold))
-    picked = (scored.groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("neg"), "tag"))).alias("_s")))
-    return (targets.select("id").join(picked, "id", "left")
-            .select("id",
-                    F.coalesce(F.transform("_s", lambda x: x["tag"]), F.array().cast("array<string>"))
-                    .alias("tags"),
-                    F.coalesce(F.transform("_s", lambda x: F.round(-x["neg"], 4)), F.array().cast("array<double>"))
-                    .alias("scores")))
+    found = scored.select("id", F.struct((-F.col("score")).alias("neg"), "tag").alias("_s"))
+    nothing = targets.select("id", F.lit(None).cast(found.schema["_s"].dataType).alias("_s"))
+    return (found.unionByName(nothing).groupBy("id").agg(F.sort_array(F.collect_list("_s")).alias("_s"))
+            .select("id", F.transform("_s", lambda x: x["tag"]).alias("tags"),
+                    F.transform("_s", lambda x: F.round(-x["neg"], 4)).alias("scores")))
 
 
 def skill_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import datetime as dt
+import io
 import math
 import random
 from decimal import Decimal
@@ -107,6 +110,26 @@ def test_tagger_scores_equal_brute_force(spark):
     assert got  # the planted words do give tags
 
 
+def test_descriptions_in_skills_are_no_tags(spark):
+    # Made-up postings; only the last one's page is still there.
+    jobs = spark.createDataFrame([
+        (1, "u1", "Java开发", '["1. 负责接口开发；\\n2. 熟悉Java；"]'), (2, "u2", "Java开发", '["熟悉Java。"]'), (3, "u3", "Java开发", '["Java"]'),
+        (4, "u4", "Java开发", '["Node.js", "C++"]'), (5, "u5", "Java开发", '["写Java代码"]')], "id long, job_url string, title string, skills string")
+    pages = spark.createDataFrame([("u5", '<dd data-selector="job-intro-content">写Java代码</dd>', dt.datetime(2026, 1, 1))],
+                                  "job_url string, html string, captured_at timestamp")
+    assert {r["id"]: r["tags"] for r in models.posting_texts(jobs, pages).collect()} == {
+        1: None, 2: None, 3: ["Java"], 4: ["Node.js", "C++"], 5: None}
+
+
+def test_tagger_joins_no_table_of_postings(spark):
+    rows = _tag_frame(spark, [(1, "java spring", ["Java"]), (2, "python pandas", ["Python"])])
+    tagged = models.tag_postings(rows.select("id", "tokens"), *models.tag_weights(rows))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        tagged.explain()
+    joins = [line for line in plan.getvalue().splitlines() if "Join" in line]
+    assert joins and not [line for line in joins if "[id#" in line]
+
+
 def test_tagger_held_out_accuracy(spark):
     rnd = random.Random(3)
     topics = {
