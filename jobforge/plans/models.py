@@ -278,7 +278,8 @@ def skill_tagger_eval(spark: SparkSession, tables_dir: str, folds: int = FOLDS)
     given = []
     for fold in range(folds):
         model = tag_weights(rows.filter(F.col("fold") != fold))
-        given.append(tag_postings(rows.filter(F.col("fold") == fold).select("id", "tokens"), *model, TAG_LOG_ODDS))
+        # One model after the other: the driver then holds the broadcast statistics of one fold, not of all.
+        given.append(tag_postings(rows.filter(F.col("fold") == fold).select("id", "tokens"), *model, TAG_LOG_ODDS).checkpoint())
     listed = rows.select("id", F.explode("tags").alias("tag"), F.lit(1).alias("listed"), F.lit(0).alias("given"))
     found = reduce(DataFrame.unionByName, given).select("id", F.explode("tags").alias("tag"), F.lit(0).alias("listed"),
                                                         F.lit(1).alias("given"))
