@@ -9,6 +9,7 @@ import warnings
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from jobforge.llm import contamination, lines, mixing, quality, revisits, simhash, substrings, suffixes, token_files, url_rules
@@ -195,6 +196,17 @@ def test_quality_limits_fitted_to_good_texts(spark):
     assert quality.fit_bands(docs, docs.where("doc_id < 20").select("doc_id")) == (quality.BANDS, quality.CHUNK_BAND)
 
 
+def test_quality_limits_count_every_good_text(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"{rng.getrandbits(rng.choice([8, 32])):08x}" for _ in range(16)) for _ in range(21_000)]  # made up: equally long
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    press = zstandard.ZstdCompressor(level=3)
+    low, high = np.quantile([len(press.compress(t.encode())) / len(t) for t in texts], [0.01, 0.99])
+    band = quality.band_of(len(texts[0]), quality.fit_bands(docs, docs.select("doc_id"))[0])
+    assert band.from_bytes == len(texts[0])
+    assert np.allclose(band[1:], [low - 0.1 * (high - low), high + 0.1 * (high - low)], atol=1e-4)
+
+
 def test_mixture(spark):
     rng = random.Random(2)
     own = {"clean": ["sun", "sea", "tree"], "toxic": ["bad1", "bad2"]}  # made-up stand-ins for abuse
