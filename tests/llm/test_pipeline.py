@@ -62,3 +62,14 @@ def test_whole_run(spark, tables):
     found = corpus_pipeline.run(spark, folder).collect()
     assert not {2, 3, 4, 5, 6} & {r["doc_id"] for r in found} and len(found) > 55
     assert sum(r["doc_id"] >= 70 for r in found) < 8
+
+
+def test_quality_limits_come_from_all_clean_documents(spark, tmp_path):
+    rng = random.Random(4)
+    words = [[f"{rng.getrandbits(32):08x}" for _ in range(16)] for _ in range(300)]  # made up: equally long, and much alike in their ratios
+    repetitive = words[0][:8] + words[0][7::-1]
+    docs = spark.createDataFrame([*((n, " ".join(w)) for n, w in enumerate(words)), (300, " ".join(repetitive))], "doc_id long, text string")
+    labels = docs.where("doc_id < 300").selectExpr("doc_id", "0 toxic", "1 quality")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.good_quality(spark, docs, str(tmp_path)).collect()}
+    assert 300 not in kept and len(kept) > 290
