@@ -226,6 +226,21 @@ def test_mixture(spark):
     assert nothing.count() == 0
 
 
+def test_domains_are_learned_from_every_labelled_text(spark):
+    docs = spark.range(20_600).selectExpr("id doc_id", "concat_ws(' ', concat('a', id), concat('b', id), concat('c', id)) text", "if(id < 600, 'toxic', 'clean') domain")
+    model = mixing.fit_domains(docs.drop("domain"), docs.select("doc_id", "domain"))
+    assert model.domains == ["clean", "toxic"] and np.allclose(np.exp(model.priors), [20_000 / 20_600, 600 / 20_600], rtol=1e-9)
+
+
+def test_a_text_without_words_of_a_domain_is_not_of_it(spark):
+    rng = random.Random(6)
+    usual = [f"w{i}" for i in range(20)]
+    rows = [(n, d, " ".join(rng.choices(usual, k=200) + ["bad1"] * (20 if d == "toxic" else 0))) for n in range(400) for d in [("clean", "toxic")[n % 4 == 0]]]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, domain string, text string")
+    scored = mixing.score_domains(docs, mixing.fit_domains(docs.drop("domain"), docs.select("doc_id", "domain")))
+    assert all(abs(r["posteriors"][1] - (r["domain"] == "toxic")) < 0.01 for r in scored.collect())
+
+
 def test_mixture_meets_a_small_target_of_a_large_domain(spark):
     rng = np.random.default_rng(4)
     toxic = np.where(np.arange(900) % 3 == 0, rng.uniform(0.7, 1, 900), rng.uniform(0, 0.1, 900))
